@@ -81,3 +81,41 @@ def warehouse_counts(dim_location: DataFrame, dim_variable: DataFrame, fact: Dat
     fac = fact.agg(F.count(F.lit(1)).alias("measurements"))
     # Each side is a one-row global aggregate, so the cross join pairs 1 x 1 x 1 rows.
     return loc.crossJoin(var).crossJoin(fac)
+
+
+# Reference SQL (DuckDB) of the listings.
+LIST_LOCATIONS_SQL = """
+SELECT location_id, city, country, CAST(latitude AS DOUBLE) AS latitude,
+       CAST(longitude AS DOUBLE) AS longitude, timezone
+FROM dim_location
+ORDER BY city
+"""
+
+LIST_VARIABLES_SQL = """
+SELECT code, name, unit, category, description FROM dim_variable ORDER BY category, code
+"""
+
+VARIABLES_BY_CATEGORY_SQL = """
+SELECT category,
+       CASE category WHEN 'temperature' THEN 'Temperature' WHEN 'precipitation' THEN 'Precipitation'
+                     WHEN 'wind' THEN 'Wind' WHEN 'radiation' THEN 'Radiation' ELSE category END AS label,
+       list(struct_pack(code := code, text := name || ' (' || unit || ')') ORDER BY code) AS items
+FROM dim_variable
+GROUP BY category
+ORDER BY category
+"""
+
+# describe_variables with the whole catalogue requested, in catalogue order.
+DESCRIBE_VARIABLES_SQL = """
+SELECT CAST(c.catalog_pos - 1 AS INTEGER) AS pos, c.code,
+       coalesce(v.name, c.code) AS name, coalesce(v.unit, '') AS unit,
+       coalesce(v.name, c.code) || ' (' || coalesce(v.unit, '') || ')' AS title
+FROM variable_catalog c LEFT JOIN dim_variable v ON v.code = c.code
+ORDER BY pos
+"""
+
+WAREHOUSE_COUNTS_SQL = """
+SELECT (SELECT count(*) FROM dim_location) AS locations,
+       (SELECT count(*) FROM dim_variable) AS variables,
+       (SELECT count(*) FROM fact_weather_daily) AS measurements
+"""

@@ -105,3 +105,37 @@ def upsert_locations(entries: DataFrame, dim_location: DataFrame, now: dt.dateti
 def location_changes(entries: DataFrame, dim_location: DataFrame) -> DataFrame:
     """What the upsert does to each key, with the id after it."""
     return location_upsert_plan(entries, dim_location).select("city", "country", "location_id", "change")
+
+
+# Reference SQL (DuckDB) of the variable seeding and the location audit.
+SEED_VARIABLES_SQL = """
+SELECT variable_id, code, name, unit, category, description FROM dim_variable
+UNION ALL
+SELECT (SELECT coalesce(max(variable_id), 0) FROM dim_variable)
+         + row_number() OVER (ORDER BY c.catalog_pos) AS variable_id,
+       c.code, c.name, c.unit, c.category, c.description
+FROM variable_catalog c
+WHERE c.code NOT IN (SELECT code FROM dim_variable)
+"""
+
+LOCATION_CHANGES_SQL = """
+WITH w AS (
+  SELECT city, country,
+         CAST(arg_max(latitude, (listed_at, entry_id)) AS DECIMAL(8,5)) AS lat,
+         CAST(arg_max(longitude, (listed_at, entry_id)) AS DECIMAL(8,5)) AS lon,
+         arg_max(timezone, (listed_at, entry_id)) AS tz
+  FROM location_list GROUP BY city, country),
+j AS (
+  SELECT coalesce(l.city, w.city) AS city, coalesce(l.country, w.country) AS country,
+         l.location_id, l.latitude, l.longitude, l.timezone, w.lat, w.lon, w.tz,
+         l.location_id IS NULL AS is_new, w.city IS NULL AS unlisted
+  FROM dim_location l FULL OUTER JOIN w ON l.city = w.city AND l.country = w.country)
+SELECT city, country,
+       coalesce(location_id,
+                (SELECT max(location_id) FROM dim_location)
+                  + row_number() OVER (PARTITION BY is_new ORDER BY city, country)) AS location_id,
+       CASE WHEN is_new THEN 'inserted' WHEN unlisted THEN 'kept'
+            WHEN latitude <> lat OR longitude <> lon OR timezone <> tz THEN 'updated'
+            ELSE 'unchanged' END AS change
+FROM j
+"""

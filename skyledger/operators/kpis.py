@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .stats import PERIOD_STATS_SQL
+
 
 def kpi_extremes(stats: DataFrame) -> DataFrame:
     """Lowest minimum and highest maximum per variable, with the holding city.
@@ -77,3 +79,39 @@ def rank_by_average(stats: DataFrame) -> DataFrame:
         stats.select("variable", F.row_number().over(w).alias("rank"), "city", "avg")
         .orderBy("variable", "rank")
     )
+
+
+# Reference SQL (DuckDB) of the KPI figures over the unfiltered statistics.
+KPI_EXTREMES_SQL = f"""
+SELECT variable,
+       min(min) AS min_value, first(city ORDER BY min, city) AS min_city,
+       max(max) AS max_value, first(city ORDER BY max DESC, city) AS max_city
+FROM ({PERIOD_STATS_SQL}) s
+WHERE min IS NOT NULL AND max IS NOT NULL
+GROUP BY variable
+"""
+
+KPI_TOTALS_SQL = f"""
+SELECT variable,
+       sum(avg * count) FILTER (WHERE avg IS NOT NULL)
+         / sum(count) FILTER (WHERE avg IS NOT NULL) AS weighted_avg,
+       sum(count) AS total_count, count(*) AS n_rows
+FROM ({PERIOD_STATS_SQL}) s
+GROUP BY variable
+"""
+
+KPI_CARDS_SQL = f"""
+SELECT t.variable, u.unit, e.min_value, e.min_city, e.max_value, e.max_city,
+       t.weighted_avg, t.n_rows, t.total_count
+FROM ({KPI_TOTALS_SQL}) t
+JOIN (SELECT variable, max(unit) AS unit FROM ({PERIOD_STATS_SQL}) s GROUP BY variable) u USING (variable)
+LEFT JOIN ({KPI_EXTREMES_SQL}) e USING (variable)
+"""
+
+RANK_BY_AVERAGE_SQL = f"""
+SELECT variable,
+       CAST(row_number() OVER (PARTITION BY variable ORDER BY avg DESC NULLS LAST, city) AS INTEGER) AS rank,
+       city, avg
+FROM ({PERIOD_STATS_SQL}) s
+ORDER BY variable, rank
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .star import STAR_JOIN_SQL
+
 SERIES_COLUMNS = ["city", "country", "variable", "variable_name", "unit", "date", "value"]
 
 
@@ -121,3 +123,41 @@ def series_totals(nested: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_series"),
         F.coalesce(F.sum(F.size("data")), F.lit(0)).cast("long").alias("n_points"),
     )
+
+
+# Reference SQL (DuckDB) of the series queries without filters.
+DAILY_SERIES_SQL = f"""
+SELECT city, country, variable_code AS variable, variable_name, unit, date, value
+FROM ({STAR_JOIN_SQL}) s
+ORDER BY city, variable, date
+"""
+
+MONTHLY_SERIES_SQL = f"""
+SELECT city, country, variable_code AS variable, variable_name, unit,
+       CAST(date_trunc('month', date) AS DATE) AS date, avg(value) AS value
+FROM ({STAR_JOIN_SQL}) s
+GROUP BY ALL
+ORDER BY city, variable, date
+"""
+
+
+def _nest_sql(rows_sql: str, by_country: bool) -> str:
+    keys = "city, country, variable" if by_country else "city, variable"
+    country = "country" if by_country else "first(country ORDER BY date, country) AS country"
+    return f"""
+SELECT city, {country}, variable, any_value(variable_name) AS variable_name, any_value(unit) AS unit,
+       list(struct_pack(date := date, value := value) ORDER BY date, value NULLS FIRST) AS data
+FROM ({rows_sql}) r
+GROUP BY {keys}
+ORDER BY {keys}
+"""
+
+
+NEST_SERIES_SQL = _nest_sql(DAILY_SERIES_SQL, by_country=False)
+NEST_SERIES_BY_COUNTRY_SQL = _nest_sql(DAILY_SERIES_SQL, by_country=True)
+MONTHLY_SERIES_NESTED_SQL = _nest_sql(MONTHLY_SERIES_SQL, by_country=False)
+
+SERIES_TOTALS_SQL = f"""
+SELECT count(*) AS n_series, coalesce(sum(len(data)), 0) AS n_points
+FROM ({NEST_SERIES_SQL}) n
+"""

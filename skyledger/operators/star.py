@@ -19,7 +19,7 @@ from ..functions import filters
 from ..functions.dates import date_literal_key
 from ..functions.joins import small_side
 from ..settings import CALENDAR_END, CALENDAR_START
-from .calendar import build_calendar
+from .calendar import CALENDAR_SQL, build_calendar
 
 STAR_COLUMNS = [
     "location_id",
@@ -118,3 +118,14 @@ def filter_measurements(joined: DataFrame, flt: Filter | None = None) -> DataFra
 def filtered_measurements(fact, dim_location, dim_variable, flt: Filter | None = None) -> DataFrame:
     """star_join with the filter applied inside the join (the usual entry point)."""
     return star_join(fact, dim_location, dim_variable, flt)
+
+
+# Reference SQL (DuckDB, stored tables as views): the star join without filters.
+STAR_JOIN_SQL = f"""
+SELECT f.location_id, l.city, l.country, c.date, v.code AS variable_code,
+       v.name AS variable_name, v.unit, f.value, f.loaded_at
+FROM fact_weather_daily f
+JOIN dim_location l ON l.location_id = f.location_id
+JOIN ({CALENDAR_SQL}) c ON c.date_id = f.date_id
+JOIN dim_variable v ON v.variable_id = f.variable_id
+"""

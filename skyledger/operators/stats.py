@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .star import STAR_JOIN_SQL
+
 STATS_COLUMNS = ["city", "variable", "variable_name", "unit", "min", "max", "avg", "count"]
 
 
@@ -55,3 +57,21 @@ def period_quantiles_approx(joined: DataFrame, accuracy: int = 10_000) -> DataFr
         )
         .orderBy("city", "variable")
     )
+
+
+# Reference SQL (DuckDB) of the statistics without filters.
+PERIOD_STATS_SQL = f"""
+SELECT city, variable_code AS variable, variable_name, unit,
+       min(value) AS min, max(value) AS max, avg(value) AS avg, count(*) AS count
+FROM ({STAR_JOIN_SQL}) s
+GROUP BY city, variable_code, variable_name, unit
+ORDER BY city, variable
+"""
+
+PERIOD_STATS_BY_COUNTRY_SQL = f"""
+SELECT city, country, variable_code AS variable, variable_name, unit,
+       min(value) AS min, max(value) AS max, avg(value) AS avg, count(*) AS count
+FROM ({STAR_JOIN_SQL}) s
+GROUP BY city, country, variable_code, variable_name, unit
+ORDER BY city, country, variable
+"""

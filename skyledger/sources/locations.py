@@ -110,3 +110,10 @@ def plan_refresh_requests(
         raise ValueError("lookback must not be negative")
     as_of = as_date(as_of)
     return plan_requests(entries, codes, as_of - dt.timedelta(days=lookback_days), as_of)
+
+
+# Reference SQL (DuckDB): the whole list in entry order.
+READ_LOCATIONS_SQL = """
+SELECT entry_id, city, country, latitude, longitude, timezone, listed_at
+FROM location_list ORDER BY entry_id
+"""

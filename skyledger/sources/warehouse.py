@@ -153,3 +153,12 @@ def init_warehouse(wh: Warehouse) -> DataFrame:
         )
         counts = c if counts is None else counts.unionByName(c)
     return counts
+
+
+# Reference SQL (DuckDB): row counts after creating the missing (empty) calendar.
+INIT_WAREHOUSE_SQL = """
+SELECT 'dim_location' AS table_name, count(*) AS row_count FROM dim_location
+UNION ALL SELECT 'dim_date', 0
+UNION ALL SELECT 'dim_variable', count(*) FROM dim_variable
+UNION ALL SELECT 'fact_weather_daily', count(*) FROM fact_weather_daily
+"""
