@@ -108,7 +108,7 @@ def merge_candidates(wh: Warehouse, cands: DataFrame, stage_name: str = "best")
         cands.withColumn("date_id", date_key(F.col("date"))), merge.ID_KEY
     ).withColumn("month_id", month_key(F.col("date_id")))
     path = wh.staging(stage_name)
-    best.write.mode("overwrite").partitionBy("month_id").parquet(path)
+    best.write.mode("overwrite").parquet(path)
     best = wh.spark.read.parquet(path)
     months = [r["month_id"] for r in best.select("month_id").distinct().collect()]
     if not months:
