@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import utc_day
+from .functions.partitions import spread
 from .operators import catalog, kpis, quality, series, stats
 from .operators import dimensions, merge
 from .operators import payloads as pl
@@ -28,6 +29,7 @@ from .settings import DEFAULT_LOOKBACK_DAYS
 from .sources import locations as loc
 from .sources.payloads import catalog_codes, distinct_payloads, parse_bodies, parsed_view
 from .sources.tables import Tables
+from .sources.warehouse import stage
 
 ALL = Filter()
 
@@ -220,7 +222,7 @@ def location_changes_job(spark, tables_dir):
 def _assessed(spark, tables_dir, distinct=True, with_ids=False):
     t = Tables(spark, tables_dir)
     codes = catalog_codes(t.variable_catalog)
-    payloads = distinct_payloads(t.payloads) if distinct else t.payloads
+    payloads = distinct_payloads(t.payloads) if distinct else spread(t.payloads)
     parsed = parse_bodies(payloads, codes)
     if with_ids:
         dim_location = dimensions.upsert_locations(t.location_list, t.dim_location)
@@ -230,7 +232,9 @@ def _assessed(spark, tables_dir, distinct=True, with_ids=False):
     else:
         vids = None
         keys = loc.latest_entries(t.location_list).select("city", "country")
-    return pl.assess_payloads(parsed, codes, keys, vids), codes, vids
+    # The verdicts are staged: later filters on them would otherwise be pushed
+    # below the parse and re-parse every body once per reference.
+    return stage(pl.assess_payloads(parsed, codes, keys, vids), "assessed"), codes, vids
 
 
 def parse_payloads_job(spark, tables_dir):

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, date_key, month_key, utc_day
 from ..functions.filters import city_matches, keep
 from ..functions.joins import small_side
+from ..functions.partitions import spread
 from ..operators import dimensions, merge
 from ..operators import payloads as pl
 from ..sources.locations import NoMatchingLocation, latest_entries, select_locations
@@ -80,7 +81,7 @@ def upsert_location_dimension(wh: Warehouse, entries: DataFrame, now: dt.datetim
 
 def assess(wh: Warehouse, payloads: DataFrame, codes: Sequence[str], variable_ids, locations: DataFrame) -> DataFrame:
     """Parse and judge every payload row, stage the verdicts, read them back."""
-    parsed = parse_bodies(payloads, codes)
+    parsed = parse_bodies(spread(payloads), codes)
     assessed = pl.assess_payloads(parsed, codes, locations, variable_ids).select(*STAGED_COLUMNS)
     path = wh.staging("assessed")
     assessed.write.mode("overwrite").parquet(path)

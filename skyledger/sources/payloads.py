@@ -4,12 +4,11 @@ A body is one JSON object: header fields (latitude, longitude, timezone, ...)
 and `daily`, an object with a `time` array of yyyy-MM-dd strings and one
 array per catalogue variable, parallel to `time`.
 
-Parsing is a single from_json per body with a schema built from the
-catalogue codes. Value arrays are read as strings, so numbers, numeric
-strings, and junk all arrive as text, and the checks below decide which
-texts are acceptable before converting them; the header coordinates are read
-as doubles, so a string there marks the record as corrupt. Everything runs
-inside the JVM as column expressions: no Python touches a body.
+Parsing is from_json with a schema built from the catalogue codes, first
+with the value arrays typed as doubles and, only for bodies that fail that,
+again with the arrays as text (see parse_bodies). The header coordinates are
+read as doubles, so a string there marks the record as corrupt. Everything
+runs inside the JVM as column expressions: no Python touches a body.
 """
 
 from __future__ import annotations
@@ -44,8 +43,10 @@ def array_column(i: int) -> str:
     return f"v{i}"
 
 
-def _body_schema(codes: Sequence[str]) -> str:
-    arrays = ", ".join(f"`{c.replace('`', '``')}`: array<string>" for c in ["time", *codes])
+def _body_schema(codes: Sequence[str], value_type: str, time_type: str) -> str:
+    arrays = ", ".join(
+        f"`{c.replace('`', '``')}`: array<{time_type if c == 'time' else value_type}>" for c in ["time", *codes]
+    )
     return (
         "struct<latitude: double, longitude: double, timezone: string, "
         f"daily: struct<{arrays}>, {CORRUPT}: string>"
@@ -64,59 +65,82 @@ def parse_bodies(payloads: DataFrame, codes: Sequence[str]) -> DataFrame:
     `time` array<date> and v0..v{n-1} array<double> in catalogue order. The
     parsed columns are null when the payload is rejected. One row per input
     row (no de-duplication).
+
+    A body is first read with the value arrays typed as doubles, which takes
+    every body whose values are numbers or null without touching single
+    values. Only a body that fails that reading (a numeric string, junk, a
+    broken document) is read again with the arrays as text, and its values
+    are checked one by one: a text that reads wholly as a decimal number is
+    converted, anything else rejects the payload.
     """
-    j = F.from_json(F.col("body"), _body_schema(codes), {"columnNameOfCorruptRecord": CORRUPT})
-    parsed = payloads.select(
-        *[c for c in payloads.columns if c != "body"],
-        F.col("body").isNull().alias("_no_body"),
-        j.alias("j"),
-    )
-    daily = F.col("j")["daily"]
-    time = daily["time"]
-    arrays = [daily[c] for c in codes]
-
-    bad_date = _exists(
-        time,
-        lambda t: t.isNull()
-        | ~t.rlike(DATE_PATTERN)
-        | F.try_to_date(t, "yyyy-MM-dd").isNull(),
+    opts = {"columnNameOfCorruptRecord": CORRUPT}
+    # An explicit date pattern turns off the lenient fallback that would
+    # read "2024-01" as a date; a time that does not match makes the record
+    # corrupt, so the payload takes the checked text path below.
+    typed = F.from_json(F.col("body"), _body_schema(codes, "double", "date"), {**opts, "dateFormat": "yyyy-MM-dd"})
+    keep = [c for c in payloads.columns if c != "body"]
+    first = payloads.select(*keep, "body", typed.alias("t"))
+    exact = F.col("t")[CORRUPT].isNull() & F.col("body").isNotNull()
+    loose = F.when(~exact & F.col("body").isNotNull(), F.from_json(F.col("body"), _body_schema(codes, "string", "string"), opts))
+    both = first.select(*keep, F.col("body").isNull().alias("_no_body"), exact.alias("_exact"), "t", loose.alias("s"))
+
+    is_exact = F.col("_exact")
+
+    def field(name):
+        return F.when(is_exact, F.col("t")[name]).otherwise(F.col("s")[name])
+
+    daily_t, daily_s = F.col("t")["daily"], F.col("s")["daily"]
+    daily_missing = F.when(is_exact, daily_t.isNull()).otherwise(daily_s.isNull())
+    time_t, time_s = daily_t["time"], daily_s["time"]
+    text_arrays = [daily_s[c] for c in codes]
+    # Each branch is tested on its own type (array<double> or array<string>).
+    missing = [F.when(is_exact, daily_t[c].isNull()).otherwise(daily_s[c].isNull()) for c in codes]
+
+    bad_date = F.when(is_exact, _exists(time_t, lambda t: t.isNull())).otherwise(
+        _exists(
+            time_s,
+            lambda t: t.isNull() | ~t.rlike(DATE_PATTERN) | F.try_to_date(t, "yyyy-MM-dd").isNull(),
+        )
     )
+    corrupt = F.when(is_exact, F.lit(False)).otherwise(F.col("s")[CORRUPT].isNotNull())
     checks = [
         (F.col("error").isNotNull(), F.concat(F.lit("fetch failed: "), F.col("error"))),
         (F.col("_no_body"), F.lit("no body")),
-        (F.col("j")[CORRUPT].isNotNull(), F.lit("malformed JSON or a field of the wrong type")),
-        (F.col("j")["latitude"].isNull(), F.lit("latitude missing")),
-        (F.col("j")["longitude"].isNull(), F.lit("longitude missing")),
-        (F.col("j")["timezone"].isNull(), F.lit("timezone missing")),
-        (daily.isNull(), F.lit("daily missing")),
-        (time.isNull(), F.lit("time missing")),
+        (corrupt, F.lit("malformed JSON or a field of the wrong type")),
+        (field("latitude").isNull(), F.lit("latitude missing")),
+        (field("longitude").isNull(), F.lit("longitude missing")),
+        (field("timezone").isNull(), F.lit("timezone missing")),
+        (daily_missing, F.lit("daily missing")),
+        (F.when(is_exact, time_t.isNull()).otherwise(time_s.isNull()), F.lit("time missing")),
     ]
-    checks += [(arr.isNull(), F.lit(f"array {c} missing")) for c, arr in zip(codes, arrays)]
+    checks += [(m, F.lit(f"array {c} missing")) for c, m in zip(codes, missing)]
     checks.append((bad_date, F.lit("time holds a null, malformed or impossible date")))
     checks += [
         (
-            _exists(arr, lambda v: v.isNotNull() & ~v.rlike(NUMBER_PATTERN)),
+            ~is_exact & _exists(arr, lambda v: v.isNotNull() & ~v.rlike(NUMBER_PATTERN)),
             F.lit(f"array {c} holds a value that is not a number"),
         )
-        for c, arr in zip(codes, arrays)
+        for c, arr in zip(codes, text_arrays)
     ]
     reason = F.coalesce(*[F.when(cond, msg) for cond, msg in checks])
 
     ok = reason.isNull()
-    keep = [c for c in payloads.columns if c != "body"]
-    out = parsed.select(
+    values = [
+        F.when(is_exact, daily_t[c]).otherwise(F.transform(daily_s[c], lambda v: v.try_cast("double")))
+        for c in codes
+    ]
+    return both.select(
         *keep,
         reason.alias("parse_reason"),
-        F.when(ok, F.col("j")["latitude"]).alias("latitude"),
-        F.when(ok, F.col("j")["longitude"]).alias("longitude"),
-        F.when(ok, F.col("j")["timezone"]).alias("timezone"),
-        F.when(ok, F.transform(time, lambda t: F.try_to_date(t, "yyyy-MM-dd"))).alias("time"),
-        *[
-            F.when(ok, F.transform(arr, lambda v: v.try_cast("double"))).alias(array_column(i))
-            for i, arr in enumerate(arrays)
-        ],
+        F.when(ok, field("latitude")).alias("latitude"),
+        F.when(ok, field("longitude")).alias("longitude"),
+        F.when(ok, field("timezone")).alias("timezone"),
+        F.when(
+            ok,
+            F.when(is_exact, time_t).otherwise(F.transform(time_s, lambda t: F.try_to_date(t, "yyyy-MM-dd"))),
+        ).alias("time"),
+        *[F.when(ok, v).alias(array_column(i)) for i, v in enumerate(values)],
     )
-    return out
 
 
 def parsed_view(parsed: DataFrame, codes: Sequence[str]) -> DataFrame:

@@ -162,3 +162,15 @@ UNION ALL SELECT 'dim_date', 0
 UNION ALL SELECT 'dim_variable', count(*) FROM dim_variable
 UNION ALL SELECT 'fact_weather_daily', count(*) FROM fact_weather_daily
 """
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write df to a new folder in the shared folder and read it back.
+
+    This cuts the lineage: later steps read the written rows instead of
+    recomputing (and re-parsing) them, also after a lost executor.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/stage-{uuid.uuid4().hex[:12]}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
