@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 from ..settings import BROADCAST_MAX_ROWS
 
 
+def dimension(df: DataFrame) -> DataFrame:
+    """A dimension read from files, joined without a hint.
+
+    The planner broadcasts it only when its estimated size is under
+    spark.sql.autoBroadcastJoinThreshold and otherwise shuffles both sides;
+    AQE re-plans with the real size once the dimension side has run. That
+    size check costs no extra job, unlike small_side.
+    """
+    return df
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark df for broadcast when it has at most max_rows rows.
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import small_side
+from ..functions.joins import dimension
 from ..functions.text import variable_title
 from ..settings import CATEGORY_LABELS
 
@@ -61,7 +61,7 @@ def describe_variables(dim_variable: DataFrame, codes: Sequence[str]) -> DataFra
     """
     spark = dim_variable.sparkSession
     wanted = spark.createDataFrame(list(enumerate(codes)), "pos int, code string")
-    known = small_side(dim_variable.select("code", "name", "unit"))
+    known = dimension(dim_variable.select("code", "name", "unit"))
     joined = wanted.join(known, "code", "left")
     name = F.coalesce(F.col("name"), F.col("code"))
     unit = F.coalesce(F.col("unit"), F.lit(""))

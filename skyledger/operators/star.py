@@ -2,7 +2,7 @@
 
 star_join is the base of every analytic query: the fact inner-joined to the
 location, calendar and variable dimensions. The dimensions are small and are
-broadcast (the calendar by construction, the others after a bounded count),
+broadcast (the calendar by construction, the others by the planner's size check),
 so the fact is scanned once and never shuffled by the join.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions import filters
 from ..functions.dates import date_literal_key
-from ..functions.joins import small_side
+from ..functions.joins import dimension
 from ..settings import CALENDAR_END, CALENDAR_START
 from .calendar import CALENDAR_SQL, build_calendar
 
@@ -89,8 +89,8 @@ def star_join(
     facts = facts.select("location_id", "date_id", "variable_id", "value", "loaded_at")
     joined = (
         facts.join(F.broadcast(calendar), "date_id")
-        .join(small_side(variables), "variable_id")
-        .join(small_side(locations), "location_id")
+        .join(dimension(variables), "variable_id")
+        .join(dimension(locations), "location_id")
     )
     return joined.select(*STAR_COLUMNS)
 

@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, date_key, month_key, utc_day
 from ..functions.filters import city_matches, keep
-from ..functions.joins import small_side
+from ..functions.joins import dimension
 from ..functions.partitions import spread
 from ..operators import dimensions, merge
 from ..operators import payloads as pl
 from ..sources.locations import NoMatchingLocation, latest_entries, select_locations
 from ..sources.payloads import catalog_codes, parse_bodies
-from ..sources.warehouse import FACT, Warehouse
+from ..sources.warehouse import FACT, Warehouse, write_by_month
 from ..sources.tables import Tables
 from ..settings import DEFAULT_LOOKBACK_DAYS, DEFAULT_SINCE
 
@@ -153,8 +153,8 @@ def load(
 
 def touched_rows(wh: Warehouse, merged: DataFrame) -> DataFrame:
     """Keys that had a candidate, with their value after the merge, by name."""
-    locations = small_side(wh.read("dim_location").select("location_id", "city", "country"))
-    variables = small_side(wh.read("dim_variable").select("variable_id", F.col("code").alias("variable_code")))
+    locations = dimension(wh.read("dim_location").select("location_id", "city", "country"))
+    variables = dimension(wh.read("dim_variable").select("variable_id", F.col("code").alias("variable_code")))
     rows = merged.where(F.col("outcome") != "stored")
     return (
         rows.join(locations, "location_id")
@@ -260,12 +260,12 @@ def rebuild_facts(wh: Warehouse, tables: Tables) -> DataFrame:
         *merge.NATURAL_KEY, "date_id", "month_id", "value", F.col("fetched_at").alias("loaded_at")
     )
     path = wh.staging("rebuilt")
-    rebuilt.write.mode("overwrite").partitionBy("month_id").parquet(path)
+    write_by_month(rebuilt, path, "overwrite", ["month_id", "city", "country", "variable_code", "date"])
     staged = wh.spark.read.parquet(path)
 
     variable_ids = seed_variable_dimension(wh, catalog)
     upsert_location_dimension(wh, entries)
-    locations = small_side(wh.read("dim_location").select("location_id", "city", "country"))
+    locations = dimension(wh.read("dim_location").select("location_id", "city", "country"))
     vids = wh.spark.createDataFrame(list(variable_ids.items()), "variable_code string, variable_id long")
     with_ids = staged.join(locations, ["city", "country"]).join(F.broadcast(vids), "variable_code")
     wh.replace_fact(with_ids.select("location_id", "date_id", "variable_id", "value", "loaded_at", "month_id"))

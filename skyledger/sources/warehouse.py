@@ -100,10 +100,12 @@ class Warehouse:
         rows.write.mode("append").parquet(self.path(table))
 
     def replace_fact(self, rows: DataFrame) -> None:
-        """Stage a complete new fact, then overwrite the live fact from it."""
-        staged = self.staging("fact_full")
-        write_fact(rows, staged, mode="overwrite")
-        write_fact(self.spark.read.parquet(staged), self.path(FACT), mode="overwrite")
+        """Overwrite the live fact with `rows`.
+
+        `rows` must come from a complete staged table, so a failure while
+        computing the new fact leaves the old one as it was.
+        """
+        write_fact(rows, self.path(FACT), mode="overwrite")
 
     def replace_fact_months(self, rows: DataFrame, stage_name: str = "fact_months") -> DataFrame:
         """Replace exactly the months present in `rows`; return the staged rows.
@@ -117,27 +119,28 @@ class Warehouse:
         return staged_df
 
 
-def write_fact(rows: DataFrame, path: str, mode: str, dynamic: bool = False, extra=()) -> None:
-    """Write fact rows partitioned by month_id, sorted inside each month.
+def write_by_month(rows: DataFrame, path: str, mode: str, order: list[str], dynamic: bool = False) -> None:
+    """Write rows partitioned by month_id, range-partitioned on `order`.
 
-    Rows are range-partitioned on (month_id, variable_id, location_id,
-    date_id): a large month spreads over several tasks and files instead of
-    one, and files are sorted for min/max pruning on variable and location.
+    `order` starts with month_id. A large month spreads over several tasks
+    and files instead of one, each task writes few months (not one file per
+    month per task), and files are sorted for min/max pruning.
     """
-    if "month_id" not in rows.columns:
-        rows = rows.withColumn("month_id", (F.col("date_id") / 100).cast("int"))
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = (
-        rows.select(*FACT_COLUMNS, "month_id", *extra)
-        .repartitionByRange(n, *FACT_SORT)
-        .sortWithinPartitions(*FACT_SORT)
-    )
+    out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
     w = out.write.mode(mode).partitionBy("month_id")
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
 
 
+def write_fact(rows: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
+    """Write fact rows by month, sorted on (variable_id, location_id, date_id)."""
+    if "month_id" not in rows.columns:
+        rows = rows.withColumn("month_id", (F.col("date_id") / 100).cast("int"))
+    write_by_month(rows.select(*FACT_COLUMNS, "month_id"), path, mode, FACT_SORT, dynamic)
+
+
 def init_warehouse(wh: Warehouse) -> DataFrame:
     """Create any missing star table (empty, declared schema); report row counts.
 
