@@ -104,6 +104,25 @@ QUARANTINE = _schema(
     ("reason", StringType(), True),
 )
 
+PAYLOAD_STATUS = _schema(
+    ("payload_id", LongType(), False),
+    ("city", StringType(), False),
+    ("country", StringType(), False),
+    ("fetched_at", TimestampType(), False),
+    ("label", StringType(), False),
+    ("loaded", BooleanType(), False),
+    ("collected", LongType(), False),
+    ("upserted", LongType(), False),
+)
+
+# Keys written by each micro-batch of the stream, partitioned by batch_id.
+STREAM_TOUCHED = _schema(
+    ("location_id", LongType(), True),
+    ("date_id", IntegerType(), True),
+    ("variable_id", LongType(), True),
+    ("batch_id", LongType(), True),
+)
+
 SERIES_POINT = StructType([StructField("date", DateType()), StructField("value", DoubleType())])
 SERIES_DATA = ArrayType(SERIES_POINT)
 

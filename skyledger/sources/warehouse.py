@@ -20,11 +20,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from .. import schemas
 
 FACT = "fact_weather_daily"
+
+# Declared schemas of the warehouse tables; the fact carries month_id.
+WAREHOUSE_SCHEMAS = {
+    **schemas.STAR_TABLES,
+    FACT: StructType([*schemas.FACT_WEATHER_DAILY.fields, StructField("month_id", IntegerType(), True)]),
+    "quarantine": schemas.QUARANTINE,
+    "payload_status": schemas.PAYLOAD_STATUS,
+    "stream_touched": schemas.STREAM_TOUCHED,
+}
 FACT_COLUMNS = [f.name for f in schemas.FACT_WEATHER_DAILY.fields]
 FACT_SORT = ["month_id", "variable_id", "location_id", "date_id"]
 
@@ -56,22 +66,20 @@ class Warehouse:
 
     # -- reading -------------------------------------------------------------
 
+    def _reader(self, table: str):
+        schema = WAREHOUSE_SCHEMAS.get(table)
+        return self.spark.read if schema is None else self.spark.read.schema(schema)
+
     def exists(self, table: str) -> bool:
         try:
-            self.spark.read.parquet(self.path(table)).schema
+            self._reader(table).parquet(self.path(table)).schema
             return True
         except AnalysisException:
             return False
 
     def read(self, table: str) -> DataFrame:
-        schema = schemas.STAR_TABLES.get(table)
-        if table == FACT:
-            df = self.spark.read.parquet(self.path(table))
-            return df.select(*FACT_COLUMNS, "month_id")
-        df = self.spark.read.parquet(self.path(table))
-        if schema is not None:
-            return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return df
+        """Read a table with its declared schema (an empty table has no files)."""
+        return self._reader(table).parquet(self.path(table))
 
     def fact(self) -> DataFrame:
         return self.read(FACT)
