@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_key
-from ..functions.joins import small_side
+from ..functions.joins import dimension, small_side
 from ..functions.text import location_label
 from ..settings import CALENDAR_END, CALENDAR_START
 from ..sources.payloads import array_column
@@ -66,6 +66,7 @@ def assess_payloads(
     variable_ids: Mapping[str, int] | None = None,
     calendar_start: dt.date = CALENDAR_START,
     calendar_end: dt.date = CALENDAR_END,
+    listed_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Add the verdict of every payload row: stage, reason, ids and counts.
 
@@ -74,7 +75,9 @@ def assess_payloads(
     code without an id fails a payload that has a non-null value for it.
     Added columns: location_id, stage ('fetch', 'parse', 'validate',
     'resolve' or null when it loads), reason, loaded, collected, upserted
-    and `days`, the zipped per-day array the long rows are exploded from.
+    and `days`, the zipped per-day array the long rows are exploded from;
+    with `listed_keys` (city, country of the location list) also `listed`,
+    and the raw counts n_collected and n_values for judged_by_list.
     """
     n = len(codes)
     keys = locations.select(
@@ -127,6 +130,14 @@ def assess_payloads(
         .when(unknown_var, F.lit("a variable is not in the variable dimension"))
     )
     loaded = stage.isNull()
+    listed = F.lit(True)
+    if listed_keys is not None:
+        rows = rows.join(
+            dimension(listed_keys.select("city", "country").distinct().withColumn("_listed", F.lit(True))),
+            ["city", "country"],
+            "left",
+        )
+        listed = F.coalesce(F.col("_listed"), F.lit(False))
     non_null = F.aggregate(
         "days",
         F.lit(0).cast("long"),
@@ -142,6 +153,36 @@ def assess_payloads(
         loaded.alias("loaded"),
         F.when(loaded, F.size("time") * F.lit(n)).otherwise(0).cast("long").alias("collected"),
         F.when(loaded, non_null).otherwise(0).cast("long").alias("upserted"),
+        listed.alias("listed"),
+        F.coalesce(F.size("time") * F.lit(n), F.lit(0)).cast("long").alias("n_collected"),
+        F.coalesce(non_null, F.lit(0)).cast("long").alias("n_values"),
+    )
+
+
+def judged_by_list(assessed: DataFrame) -> DataFrame:
+    """Verdicts with locations judged against the location list only.
+
+    A load resolves locations against the location dimension (stored and
+    listed keys); the quarantine and the run summary of the payload table
+    itself count a payload whose location is not listed as failed at the
+    resolve stage. Needs the listed, n_collected and n_values columns.
+    """
+    early = F.col("stage").isin("fetch", "parse", "validate")
+    stage = F.when(early, F.col("stage")).when(~F.col("listed"), F.lit("resolve")).otherwise(F.col("stage"))
+    reason = (
+        F.when(early, F.col("reason"))
+        .when(~F.col("listed"), F.lit("location not in the location list"))
+        .otherwise(F.col("reason"))
+    )
+    loaded = stage.isNull()
+    return assessed.withColumns(
+        {
+            "stage": stage,
+            "reason": reason,
+            "loaded": loaded,
+            "collected": F.when(loaded, F.col("n_collected")).otherwise(F.lit(0).cast("long")),
+            "upserted": F.when(loaded, F.col("n_values")).otherwise(F.lit(0).cast("long")),
+        }
     )
 
 

@@ -40,6 +40,7 @@ log = logging.getLogger(__name__)
 STAGED_COLUMNS = [
     "payload_id", "city", "country", "fetched_at", "location_id",
     "stage", "reason", "loaded", "collected", "upserted", "days",
+    "listed", "n_collected", "n_values",
 ]
 RESULT_COLUMNS = ["city", "country", "date", "variable_code", "value", "loaded_at"]
 
@@ -79,10 +80,18 @@ def upsert_location_dimension(wh: Warehouse, entries: DataFrame, now: dt.datetim
     wh.replace_table("dim_location", dimensions.upsert_locations(entries, wh.read("dim_location"), now))
 
 
-def assess(wh: Warehouse, payloads: DataFrame, codes: Sequence[str], variable_ids, locations: DataFrame) -> DataFrame:
+def assess(
+    wh: Warehouse,
+    payloads: DataFrame,
+    codes: Sequence[str],
+    variable_ids,
+    locations: DataFrame,
+    listed_keys: DataFrame | None = None,
+) -> DataFrame:
     """Parse and judge every payload row, stage the verdicts, read them back."""
     parsed = parse_bodies(spread(payloads), codes)
-    assessed = pl.assess_payloads(parsed, codes, locations, variable_ids).select(*STAGED_COLUMNS)
+    assessed = pl.assess_payloads(parsed, codes, locations, variable_ids, listed_keys=listed_keys)
+    assessed = assessed.select(*STAGED_COLUMNS)
     path = wh.staging("assessed")
     assessed.write.mode("overwrite").parquet(path)
     return wh.spark.read.parquet(path)

@@ -115,6 +115,21 @@ PAYLOAD_STATUS = _schema(
     ("upserted", LongType(), False),
 )
 
+STREAM_STATUS = _schema(
+    ("payload_id", LongType(), False),
+    ("city", StringType(), False),
+    ("country", StringType(), False),
+    ("fetched_at", TimestampType(), False),
+    ("stage", StringType(), True),
+    ("reason", StringType(), True),
+    ("loaded", BooleanType(), False),
+    ("collected", LongType(), False),
+    ("upserted", LongType(), False),
+    ("listed", BooleanType(), False),
+    ("n_collected", LongType(), False),
+    ("n_values", LongType(), False),
+)
+
 # Keys written by each micro-batch of the stream, partitioned by batch_id.
 STREAM_TOUCHED = _schema(
     ("location_id", LongType(), True),

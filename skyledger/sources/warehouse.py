@@ -32,7 +32,7 @@ WAREHOUSE_SCHEMAS = {
     **schemas.STAR_TABLES,
     FACT: StructType([*schemas.FACT_WEATHER_DAILY.fields, StructField("month_id", IntegerType(), True)]),
     "quarantine": schemas.QUARANTINE,
-    "payload_status": schemas.PAYLOAD_STATUS,
+    "payload_status": schemas.STREAM_STATUS,
     "stream_touched": schemas.STREAM_TOUCHED,
 }
 FACT_COLUMNS = [f.name for f in schemas.FACT_WEATHER_DAILY.fields]
