@@ -206,7 +206,7 @@ def seed_variables_job(spark, tables_dir):
 
 
 def upsert_locations_job(spark, tables_dir):
-    wh = ingest.open_warehouse(spark, tables_dir)
+    wh = ingest.open_warehouse(spark, tables_dir, tables=("dim_location",))
     ingest.upsert_location_dimension(wh, Tables(spark, tables_dir).location_list)
     return wh.read("dim_location")
 

@@ -98,19 +98,26 @@ def revised_keys(cands: DataFrame) -> DataFrame:
     """Keys whose candidates disagree: first and final value, and counts.
 
     Each payload_id counts once (copies of a payload are identical, so the
-    candidate rows are made distinct on their identity first).
+    candidate rows are made distinct on their identity first). The rows are
+    hash-partitioned on the key once; the de-duplication and both grouping
+    levels (per key and value, then per key) reuse that partitioning, so
+    there is a single shuffle and no distinct-aggregate expansion.
     """
-    order = F.struct("fetched_at", "payload_id", "pos", "value")
-    # One shuffle on the key serves both the de-duplication and the grouping.
+    order = F.struct("fetched_at", "payload_id", "pos")
     rows = (
         cands.select(*NATURAL_KEY, "fetched_at", "payload_id", "pos", "value")
         .repartition(*NATURAL_KEY)
         .dropDuplicates([*NATURAL_KEY, "payload_id", "pos"])
     )
-    agg = rows.groupBy(*NATURAL_KEY).agg(
-        F.min(order)["value"].alias("first_value"),
-        F.max(order)["value"].alias("final_value"),
-        F.count(F.lit(1)).alias("n_candidates"),
-        F.count_distinct("value").alias("n_distinct"),
+    per_value = rows.groupBy(*NATURAL_KEY, "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(order).alias("first_at"),
+        F.max(order).alias("last_at"),
     )
-    return agg.where(F.col("n_distinct") > 1)
+    per_key = per_value.groupBy(*NATURAL_KEY).agg(
+        F.min(F.struct("first_at", "value"))["value"].alias("first_value"),
+        F.max(F.struct("last_at", "value"))["value"].alias("final_value"),
+        F.sum("n").alias("n_candidates"),
+        F.count(F.lit(1)).alias("n_distinct"),
+    )
+    return per_key.where(F.col("n_distinct") > 1)

@@ -52,13 +52,14 @@ class LoadResult:
     merged: DataFrame  # staged rewritten fact months, with an `outcome` per key
 
 
-def open_warehouse(spark, tables_dir: str, name: str = "warehouse") -> Warehouse:
-    """A fresh warehouse in the shared folder holding the stored tables of tables_dir."""
+def open_warehouse(
+    spark, tables_dir: str, name: str = "warehouse", tables=("dim_location", "dim_variable", FACT)
+) -> Warehouse:
+    """A fresh warehouse in the shared folder holding stored tables of tables_dir."""
     wh = Warehouse.fresh(spark, name)
     src = Tables(spark, tables_dir)
-    wh.create_if_missing("dim_location", src.dim_location)
-    wh.create_if_missing("dim_variable", src.dim_variable)
-    wh.create_if_missing(FACT, src.fact_weather_daily)
+    for table in tables:
+        wh.create_if_missing(table, getattr(src, table))
     return wh
 
 
