@@ -277,7 +277,7 @@ def payload_status_job(spark, tables_dir):
 def ingestion_stats_job(spark, tables_dir):
     assessed, _, _ = _assessed(spark, tables_dir, distinct=False)
     entries = Tables(spark, tables_dir).location_list
-    return pl.ingestion_stats(pl.payload_status(assessed), pl.count_locations(entries))
+    return pl.ingestion_stats(pl.payload_status(assessed), entries)
 
 
 def revised_keys_job(spark, tables_dir):

@@ -75,12 +75,21 @@ def describe_variables(dim_variable: DataFrame, codes: Sequence[str]) -> DataFra
 
 
 def warehouse_counts(dim_location: DataFrame, dim_variable: DataFrame, fact: DataFrame) -> DataFrame:
-    """One row with the stored row counts (repeats and orphans included)."""
-    loc = dim_location.agg(F.count(F.lit(1)).alias("locations"))
-    var = dim_variable.agg(F.count(F.lit(1)).alias("variables"))
-    fac = fact.agg(F.count(F.lit(1)).alias("measurements"))
-    # Each side is a one-row global aggregate, so the cross join pairs 1 x 1 x 1 rows.
-    return loc.crossJoin(var).crossJoin(fac)
+    """One row with the stored row counts (repeats and orphans included).
+
+    The three tables are tagged and unioned, then counted by one aggregate
+    (partial counts per task, one small final merge).
+    """
+    tagged = (
+        dim_location.select(F.lit("l").alias("t"))
+        .unionByName(dim_variable.select(F.lit("v").alias("t")))
+        .unionByName(fact.select(F.lit("f").alias("t")))
+    )
+    return tagged.agg(
+        F.count_if(F.col("t") == "l").alias("locations"),
+        F.count_if(F.col("t") == "v").alias("variables"),
+        F.count_if(F.col("t") == "f").alias("measurements"),
+    )
 
 
 # Reference SQL (DuckDB) of the listings.

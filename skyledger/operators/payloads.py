@@ -284,30 +284,38 @@ def quarantine_payloads(assessed: DataFrame) -> DataFrame:
     return assessed.where(~F.col("loaded")).select(*QUARANTINE_COLUMNS).dropDuplicates(["payload_id"])
 
 
-def ingestion_stats(status: DataFrame, location_count: DataFrame) -> DataFrame:
-    """The run summary from payload_status rows.
-
-    failed_locations lists each failing label once, ordered by the smallest
-    payload_id among its failed payloads. The list has one entry per failing
-    location, so it is bounded by the location dimension.
+def ingestion_stats(status: DataFrame, entries: DataFrame) -> DataFrame:
+    """The run summary from payload_status rows and the location list.
+
+    Status rows are first reduced per label (sums, and the smallest failed
+    payload_id); the distinct (city, country) keys of the list are tagged
+    and unioned in, and one aggregate yields the row. failed_locations lists
+    each failing label once, ordered by that smallest payload_id; it has one
+    entry per failing location, so it is bounded by the location dimension.
     """
-    failed = (
-        status.where(~F.col("loaded"))
-        .groupBy("label")
-        .agg(F.min("payload_id").alias("first_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("first_id", "label"))).alias("f"))
-        .select(F.transform("f", lambda x: x["label"]).alias("failed_locations"))
+    per_label = status.groupBy("label").agg(
+        F.min(F.when(~F.col("loaded"), F.col("payload_id"))).alias("first_failed"),
+        F.sum("collected").alias("collected"),
+        F.sum("upserted").alias("upserted"),
+    )
+    keys = entries.select("city", "country").distinct()
+    rows = per_label.select(
+        F.lit(False).alias("is_key"), "label", "first_failed", "collected", "upserted"
+    ).unionByName(
+        keys.select(
+            F.lit(True).alias("is_key"),
+            F.lit(None).cast("string").alias("label"),
+            F.lit(None).cast("long").alias("first_failed"),
+            F.lit(None).cast("long").alias("collected"),
+            F.lit(None).cast("long").alias("upserted"),
+        )
+    )
+    failed = F.sort_array(
+        F.collect_list(F.when(F.col("first_failed").isNotNull(), F.struct("first_failed", "label")))
     )
-    sums = status.agg(
+    return rows.agg(
+        F.count_if("is_key").alias("locations"),
         F.coalesce(F.sum("collected"), F.lit(0)).cast("long").alias("measurements_collected"),
         F.coalesce(F.sum("upserted"), F.lit(0)).cast("long").alias("measurements_upserted"),
+        F.transform(failed, lambda x: x["label"]).alias("failed_locations"),
     )
-    # Three one-row aggregates side by side.
-    return location_count.crossJoin(sums).crossJoin(failed).select(
-        "locations", "measurements_collected", "measurements_upserted", "failed_locations"
-    )
-
-
-def count_locations(entries: DataFrame) -> DataFrame:
-    """One row: the number of distinct (city, country) keys."""
-    return entries.select("city", "country").distinct().agg(F.count(F.lit(1)).alias("locations"))

@@ -157,7 +157,7 @@ def load(
     if value_window is not None:
         cands = cands.where(F.col("date").between(F.lit(value_window[0]), F.lit(value_window[1])))
     merged = merge_candidates(wh, cands)
-    summary = pl.ingestion_stats(pl.payload_status(assessed), pl.count_locations(chosen))
+    summary = pl.ingestion_stats(pl.payload_status(assessed), chosen)
     return LoadResult(summary=summary, assessed=assessed, merged=merged)
 
 
