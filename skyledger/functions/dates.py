@@ -18,10 +18,6 @@ def month_key(date_id: Column) -> Column:
     return (date_id / 100).cast("int")
 
 
-def date_of_key(date_id: Column) -> Column:
-    """Date named by a yyyyMMdd key, null when the key is not a real date."""
-    return F.try_to_date(date_id.cast("string"), "yyyyMMdd")
-
 
 def date_literal_key(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day

@@ -115,10 +115,6 @@ def filter_measurements(joined: DataFrame, flt: Filter | None = None) -> DataFra
     return filters.keep(joined, pred)
 
 
-def filtered_measurements(fact, dim_location, dim_variable, flt: Filter | None = None) -> DataFrame:
-    """star_join with the filter applied inside the join (the usual entry point)."""
-    return star_join(fact, dim_location, dim_variable, flt)
-
 
 # Reference SQL (DuckDB, stored tables as views): the star join without filters.
 STAR_JOIN_SQL = f"""

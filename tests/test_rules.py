@@ -15,7 +15,6 @@ from builders import CODES, T0, TableSet, body, same_values
 from skyledger import jobs
 from skyledger.operators import kpis, series, stats
 from skyledger.operators.calendar import build_calendar
-from skyledger.operators.star import Filter
 from skyledger.plans import ingest
 from skyledger.sources import fetch
 from skyledger.sources.tables import Tables
@@ -247,3 +246,13 @@ def test_refresh_window(spark):
     t = TableSet(spark).locations(("A", "X")).payloads((1, "A", "X", fetched, b, None))
     rows = jobs.refresh_lookback_job(spark, t.dir, as_of=as_of).collect()
     assert sorted(str(r.date) for r in rows) == [(as_of - dt.timedelta(days=i)).isoformat() for i in range(7, -1, -1)]
+
+
+def test_filters_inside_the_join_equal_filters_after_it(spark, sf001):
+    from skyledger.operators.star import Filter, filter_measurements
+
+    flt = Filter(cities=["velmora"], codes=["rain_sum", "RAIN_SUM"], start="2019-01-01", end="2019-12-31")
+    inside = jobs.filter_measurements_job(spark, sf001, flt)
+    after = filter_measurements(jobs.star_join_job(spark, sf001), flt)
+    assert sorted(map(tuple, inside.collect())) == sorted(map(tuple, after.collect()))
+    assert inside.count() > 0
