@@ -222,7 +222,7 @@ def location_changes_job(spark, tables_dir):
 def _assessed(spark, tables_dir, distinct=True, with_ids=False):
     t = Tables(spark, tables_dir)
     codes = catalog_codes(t.variable_catalog)
-    payloads = distinct_payloads(t.payloads) if distinct else spread(t.payloads)
+    payloads = spread(distinct_payloads(t.payloads) if distinct else t.payloads)
     parsed = parse_bodies(payloads, codes)
     if with_ids:
         dim_location = dimensions.upsert_locations(t.location_list, t.dim_location)
@@ -240,13 +240,15 @@ def _assessed(spark, tables_dir, distinct=True, with_ids=False):
 def parse_payloads_job(spark, tables_dir):
     t = Tables(spark, tables_dir)
     codes = catalog_codes(t.variable_catalog)
-    return parsed_view(parse_bodies(distinct_payloads(t.payloads), codes), codes)
+    return parsed_view(parse_bodies(spread(distinct_payloads(t.payloads)), codes), codes)
 
 
 def validate_payloads_job(spark, tables_dir):
     t = Tables(spark, tables_dir)
     codes = catalog_codes(t.variable_catalog)
-    return pl.validate_payloads(parse_bodies(distinct_payloads(t.payloads), codes), codes)
+    # Staged so the filter on the parse result cannot be pushed into the parse.
+    parsed = stage(parse_bodies(spread(distinct_payloads(t.payloads)), codes), "parsed")
+    return pl.validate_payloads(parsed, codes)
 
 
 def to_long_job(spark, tables_dir):

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..settings import BROADCAST_MAX_ROWS
+
 # A value text is accepted when it reads wholly as a decimal number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A time element must be exactly yyyy-MM-dd (and then name a real date).
@@ -165,6 +167,21 @@ def parsed_view(parsed: DataFrame, codes: Sequence[str]) -> DataFrame:
     )
 
 
-def distinct_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per payload_id (rows equal in payload_id are identical copies)."""
-    return payloads.dropDuplicates(["payload_id"])
+def distinct_payloads(payloads: DataFrame, max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """One row per payload_id (rows equal in payload_id are identical copies).
+
+    Copies are rare, so the bodies are not shuffled to find them: the ids
+    that occur more than once are found from the payload_id column alone,
+    and when that set is small enough to broadcast (checked), only the rows
+    with those ids are de-duplicated; every other row passes through
+    unshuffled. A large set falls back to a plain dropDuplicates.
+    """
+    repeated_ids = (
+        payloads.groupBy("payload_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("payload_id")
+    )
+    if repeated_ids.limit(max_repeated + 1).count() > max_repeated:
+        return payloads.dropDuplicates(["payload_id"])
+    ids = F.broadcast(repeated_ids)
+    once = payloads.join(ids, "payload_id", "left_anti")
+    copies = payloads.join(ids, "payload_id", "left_semi").dropDuplicates(["payload_id"])
+    return once.unionByName(copies)
