@@ -103,9 +103,7 @@ def quarantine(wh: Warehouse, assessed: DataFrame) -> None:
     rows = pl.quarantine_payloads(assessed)
     if wh.exists("quarantine"):
         rows = rows.join(wh.read("quarantine").select("payload_id"), "payload_id", "left_anti")
-    staged = wh.staging("quarantine_new")
-    rows.write.mode("overwrite").parquet(staged)
-    wh.append("quarantine", wh.spark.read.parquet(staged))
+    wh.append("quarantine", rows)
 
 
 def merge_candidates(wh: Warehouse, cands: DataFrame, stage_name: str = "best") -> DataFrame:
