@@ -50,7 +50,7 @@ def build_calendar(
     )
 
 
-# The calendar of 2015 to 2030 in DuckDB SQL (used by the reference SQL of the queries).
+# The calendar of 2015 to 2030 in DuckDB SQL (used by the DuckDB SQL of the queries).
 CALENDAR_SQL = """
 SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS date
 FROM generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2030-12-31', INTERVAL 1 DAY) AS t(d)

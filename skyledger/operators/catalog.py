@@ -92,7 +92,7 @@ def warehouse_counts(dim_location: DataFrame, dim_variable: DataFrame, fact: Dat
     )
 
 
-# Reference SQL (DuckDB) of the listings.
+# The same query in DuckDB SQL of the listings.
 LIST_LOCATIONS_SQL = """
 SELECT location_id, city, country, CAST(latitude AS DOUBLE) AS latitude,
        CAST(longitude AS DOUBLE) AS longitude, timezone

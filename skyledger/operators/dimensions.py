@@ -107,7 +107,7 @@ def location_changes(entries: DataFrame, dim_location: DataFrame) -> DataFrame:
     return location_upsert_plan(entries, dim_location).select("city", "country", "location_id", "change")
 
 
-# Reference SQL (DuckDB) of the variable seeding and the location audit.
+# The same query in DuckDB SQL of the variable seeding and the location audit.
 SEED_VARIABLES_SQL = """
 SELECT variable_id, code, name, unit, category, description FROM dim_variable
 UNION ALL

@@ -81,7 +81,7 @@ def rank_by_average(stats: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the KPI figures over the unfiltered statistics.
+# The same query in DuckDB SQL of the KPI figures over the unfiltered statistics.
 KPI_EXTREMES_SQL = f"""
 SELECT variable,
        min(min) AS min_value, first(city ORDER BY min, city) AS min_city,

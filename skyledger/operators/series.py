@@ -125,7 +125,7 @@ def series_totals(nested: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) of the series queries without filters.
+# The same query in DuckDB SQL of the series queries without filters.
 DAILY_SERIES_SQL = f"""
 SELECT city, country, variable_code AS variable, variable_name, unit, date, value
 FROM ({STAR_JOIN_SQL}) s

@@ -116,7 +116,7 @@ def filter_measurements(joined: DataFrame, flt: Filter | None = None) -> DataFra
 
 
 
-# Reference SQL (DuckDB, stored tables as views): the star join without filters.
+# The same query in DuckDB SQL (stored tables as views): the star join without filters.
 STAR_JOIN_SQL = f"""
 SELECT f.location_id, l.city, l.country, c.date, v.code AS variable_code,
        v.name AS variable_name, v.unit, f.value, f.loaded_at

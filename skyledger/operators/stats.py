@@ -59,7 +59,7 @@ def period_quantiles_approx(joined: DataFrame, accuracy: int = 10_000) -> DataFr
     )
 
 
-# Reference SQL (DuckDB) of the statistics without filters.
+# The same query in DuckDB SQL of the statistics without filters.
 PERIOD_STATS_SQL = f"""
 SELECT city, variable_code AS variable, variable_name, unit,
        min(value) AS min, max(value) AS max, avg(value) AS avg, count(*) AS count

@@ -112,7 +112,7 @@ def plan_refresh_requests(
     return plan_requests(entries, codes, as_of - dt.timedelta(days=lookback_days), as_of)
 
 
-# Reference SQL (DuckDB): the whole list in entry order.
+# The same query in DuckDB SQL: the whole list in entry order.
 READ_LOCATIONS_SQL = """
 SELECT entry_id, city, country, latitude, longitude, timezone, listed_at
 FROM location_list ORDER BY entry_id

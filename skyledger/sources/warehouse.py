@@ -166,7 +166,7 @@ def init_warehouse(wh: Warehouse) -> DataFrame:
     return counts
 
 
-# Reference SQL (DuckDB): row counts after creating the missing (empty) calendar.
+# The same query in DuckDB SQL: row counts after creating the missing (empty) calendar.
 INIT_WAREHOUSE_SQL = """
 SELECT 'dim_location' AS table_name, count(*) AS row_count FROM dim_location
 UNION ALL SELECT 'dim_date', 0

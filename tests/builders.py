@@ -1,4 +1,7 @@
-"""Small tables built in the tests, written as Parquet in a fresh folder."""
+"""Small tables built in the tests, written as Parquet in a fresh folder.
+
+All cities, coordinates, payload bodies and values here are made up.
+"""
 
 from __future__ import annotations
 
