@@ -283,7 +283,7 @@ def ingestion_stats_job(spark, tables_dir):
 
 
 def revised_keys_job(spark, tables_dir):
-    assessed, codes, _ = _assessed(spark, tables_dir, distinct=False)
+    assessed, codes, _ = _assessed(spark, tables_dir, distinct=True)
     return merge.revised_keys(pl.candidates(assessed, codes))
 
 

@@ -97,19 +97,14 @@ def merge_report(merged: DataFrame) -> DataFrame:
 def revised_keys(cands: DataFrame) -> DataFrame:
     """Keys whose candidates disagree: first and final value, and counts.
 
-    Each payload_id counts once (copies of a payload are identical, so the
-    candidate rows are made distinct on their identity first). The rows are
-    hash-partitioned on the key once; the de-duplication and both grouping
-    levels (per key and value, then per key) reuse that partitioning, so
-    there is a single shuffle and no distinct-aggregate expansion.
+    `cands` are the candidates of distinct payloads (each payload_id once).
+    Two grouping levels, each aggregated partially before its shuffle: per
+    (key, value) the count and the earliest and latest candidate order, then
+    per key. A key revised many times is thus reduced map-side before any
+    of its rows move, and the second level sees one row per distinct value.
     """
     order = F.struct("fetched_at", "payload_id", "pos")
-    rows = (
-        cands.select(*NATURAL_KEY, "fetched_at", "payload_id", "pos", "value")
-        .repartition(*NATURAL_KEY)
-        .dropDuplicates([*NATURAL_KEY, "payload_id", "pos"])
-    )
-    per_value = rows.groupBy(*NATURAL_KEY, "value").agg(
+    per_value = cands.groupBy(*NATURAL_KEY, "value").agg(
         F.count(F.lit(1)).alias("n"),
         F.min(order).alias("first_at"),
         F.max(order).alias("last_at"),

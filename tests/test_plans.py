@@ -37,9 +37,19 @@ def test_month_partitions_are_pruned_on_the_warehouse_fact(spark, sf001):
     assert rows <= {"2020-03", "2020-04"}
 
 
-def test_revised_keys_shuffles_once(spark, sf001):
-    plan = plan_of(jobs.revised_keys_job(spark, sf001))
-    assert plan.count("Exchange") == 1
+def test_revised_keys_aggregates_before_each_shuffle(spark, sf001):
+    df = jobs.revised_keys_job(spark, sf001)
+    plan = plan_of(df)
+    formatted = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "partial_count" in formatted and "partial_min" in formatted
+
+
+def test_daily_gaps_shuffles_once(spark, sf001):
+    plan = plan_of(jobs.daily_gaps_job(spark, sf001))
+    assert plan.count("Exchange hashpartitioning") == 1
 
 
 def test_payload_path_runs_in_the_jvm(spark, sf001):
