@@ -169,6 +169,10 @@ def daily_gaps_job(spark, tables_dir):
     return quality.daily_gaps(_joined(spark, tables_dir))
 
 
+def monthly_completeness_job(spark, tables_dir):
+    return quality.monthly_completeness(_joined(spark, tables_dir))
+
+
 def dashboard_job(spark, tables_dir, flt: Filter | None = None, aggregation: str = "monthly"):
     return dash.dashboard(Tables(spark, tables_dir), flt or dash.DEFAULT_FILTER, aggregation).as_rows()
 
