@@ -256,3 +256,27 @@ def test_filters_inside_the_join_equal_filters_after_it(spark, sf001):
     after = filter_measurements(jobs.star_join_job(spark, sf001), flt)
     assert sorted(map(tuple, inside.collect())) == sorted(map(tuple, after.collect()))
     assert inside.count() > 0
+
+
+def test_number_rows_is_consecutive_in_key_order(spark):
+    import random
+
+    from skyledger.functions.ids import number_rows
+
+    rng = random.Random(7)
+    keys = sorted({(rng.choice("ABCDEFGH"), rng.randrange(10_000)) for _ in range(2_000)})
+    shuffled = keys[:]
+    rng.shuffle(shuffled)
+    df = spark.createDataFrame(shuffled, "a string, b int").repartition(5)
+    got = {(r.a, r.b): r.id for r in number_rows(df, ["a", "b"], 101, "id").collect()}
+    assert got == {k: 101 + i for i, k in enumerate(keys)}
+
+
+def test_copy_removal_paths_agree(spark, odd):
+    from skyledger.sources.payloads import distinct_payloads
+
+    payloads = jobs.Tables(spark, odd).payloads
+    wanted = sorted(map(tuple, payloads.dropDuplicates(["payload_id"]).collect()))
+    assert sorted(map(tuple, distinct_payloads(payloads).collect())) == wanted
+    assert sorted(map(tuple, distinct_payloads(payloads, max_repeated=0).collect())) == wanted
+    assert len(wanted) < payloads.count()
