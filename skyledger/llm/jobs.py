@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, line_cleaning, mixing, packing, sharding, token_files
+from . import exact_dedup, line_cleaning, mixing, near_dedup, packing, repeated_spans, sharding, token_files
 from .columns import read_documents
 
 SHARDS = 16
@@ -56,3 +56,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "virtual_slot"
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of near-duplicate documents that each document belongs to."""
+    return near_dedup.near_duplicates(read_documents(spark, tables_dir, "doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document earlier documents already hold, and a checksum of the rest."""
+    rest = repeated_spans.remove_repeats(read_documents(spark, tables_dir, "doc_id", "text"))
+    return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
