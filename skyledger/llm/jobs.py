@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import exact_dedup, line_cleaning, mixing, near_dedup, packing, repeated_spans, sharding, token_files
+from . import context_mixing, exact_dedup, line_cleaning, mixing, near_dedup, packing, repeated_spans, sharding, surrogates, token_files
 from .columns import read_documents
 
 SHARDS = 16
 TOKENIZER = "word_bpe_49k.json"
+# Whoever knows the key can tell whether a guess at an entity is right, so set SURROGATE_KEY for real data.
+SURROGATE_KEY = "surrogates"
 
 
 def tokenizer_path() -> str:
@@ -67,3 +69,15 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document earlier documents already hold, and a checksum of the rest."""
     rest = repeated_spans.remove_repeats(read_documents(spark, tables_dir, "doc_id", "text"))
     return rest.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability under a model trained on six sevenths of the corpus."""
+    return context_mixing.score(read_documents(spark, tables_dir, "doc_id", "text"))
+
+
+def private_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text with surrogates for the personal data in it."""
+    key = os.environ.get("SURROGATE_KEY", SURROGATE_KEY)
+    replaced = surrogates.replace_personal_data(read_documents(spark, tables_dir, "doc_id", "text"), key)
+    return replaced.select("row.doc_id", F.col("replaced").alias("text"), "n_entities")
