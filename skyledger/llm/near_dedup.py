@@ -1,13 +1,13 @@
 """Near-duplicate documents: MinHash signatures, a Hamming join over several indexes, and full comparison.
 
-A signature holds some bits of each of 40 minimum hashes, cut into 10 chunks of 4. Two signatures
-that differ in fewer than 20 places have, by the pigeonhole principle, a chunk with at most one
-difference. So each chunk is indexed four times, once without each of its hashes, and every such
-pair meets under a key. At the similarity asked for, 10 differences are usual and 20 all but never
-happen in the places it takes to miss a pair (about one borderline pair in a million).
+A signature holds some bits of each of 60 minimum hashes, cut into 12 chunks of 5. Two signatures
+that differ in fewer than 24 places have, by the pigeonhole principle, a chunk with at most one
+difference. So each chunk is indexed five times, once without each of its hashes, and every such
+pair meets under a key. At the similarity asked for, 15 differences are usual. Pairs that differ
+in more than 36 places, seven deviations above that, are not compared further.
 
 Documents with equal shingle sets are one class from the start. Under each key, all classes are
-compared with the key's smallest; only classes that this leaves in different components are then
+compared with the key's smallest and greatest; only classes that this leaves in different components are then
 compared with each other. So a large group of near copies costs about one comparison per member,
 and no link between components is lost.
 """
@@ -26,7 +26,8 @@ from .columns import written
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-CHUNKS, CHUNK_HASHES, BITS = 10, 4, 16
+CHUNKS, CHUNK_HASHES, BITS = 12, 5, 14
+MOST_DIFFERENCES = 36
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(1, 2**63, CHUNKS * CHUNK_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -50,11 +51,15 @@ def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     return np.unique(mixed)
 
 
-def index_keys(hashes: np.ndarray) -> np.ndarray:
-    """The signature's keys: for each chunk and each hash left out of it, the other hashes' bits and the two places."""
+def signature(hashes: np.ndarray) -> np.ndarray:
+    """Some bits of the least value that each of the random functions gives over the set."""
     least = np.min([(hashes[i : i + 4096, None] * _FACTORS + _TERMS).min(0) for i in range(0, len(hashes), 4096)], 0)
-    bits = ((least >> np.uint64(5)) & np.uint64(2**BITS - 1)).reshape(CHUNKS, CHUNK_HASHES)
-    keys = []
+    return ((least >> np.uint64(5)) & np.uint64(2**BITS - 1)).astype(np.uint16)
+
+
+def index_keys(places: np.ndarray) -> np.ndarray:
+    """A signature's keys: for each chunk and each hash left out of it, the other hashes' bits and the two places."""
+    bits, keys = places.astype(np.uint64).reshape(CHUNKS, CHUNK_HASHES), []
     for left_out in range(CHUNK_HASHES):
         key = np.arange(CHUNKS, dtype=np.uint64) * np.uint64(CHUNK_HASHES) + np.uint64(left_out)
         for k in range(CHUNK_HASHES):
@@ -65,7 +70,7 @@ def index_keys(hashes: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, n_shingles, set_key (a hash of the whole set) and keys; both null for a text without words."""
+    """doc_id, n_shingles, set_key (a hash of the whole set) and signature; both null for a text without words."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,11 +79,36 @@ def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary()),
-                pa.array([index_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                pa.array([signature(s).tobytes() if len(s) else None for s in sets], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "signature"])
+
+    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, signature binary")
+
+
+def index(classes: DataFrame) -> DataFrame:
+    """A row (id, key) for each key of each class."""
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [index_keys(np.frombuffer(s, np.uint16)) for s in batch.column(1).to_pylist()]
+            if found:
+                ids = np.repeat(batch.column(0).to_numpy(), CHUNKS * CHUNK_HASHES)
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found))], ["id", "key"])
+
+    return classes.select("id", "signature").mapInArrow(keys, "id long, key long")
+
+
+def close_signatures(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose signatures differ in few enough places."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, CHUNKS * CHUNK_HASHES) for k in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array((x != y).sum(1) <= MOST_DIFFERENCES))
 
-    return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(sign, "doc_id long, n_shingles long, set_key binary, keys array<long>")
+    left, right = (classes.select(F.col("id").alias(c), F.col("signature").alias(f"signature_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "signature_a", "signature_b").mapInArrow(near, "a long, b long")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -130,13 +160,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = written(signatures(texts), "near-signatures")
-    classes = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.any_value("keys").alias("keys"))
-    entries = written(classes.where("id is not null").select("id", F.explode("keys").alias("key")), "near-index")
+    classes = signed.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("id"), F.any_value("signature").alias("signature"))
+    classes = written(classes, "near-classes")
+    entries = written(index(classes.where("id is not null")), "near-index")
 
-    shared = entries.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last").drop("last")
+    shared = entries.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
     in_shared = written(entries.join(shared, "key"), "near-candidates")
-    first = in_shared.where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
-    links = similar_pairs(first, texts).checkpoint()
+    first = in_shared.select(F.col("id").alias("a"), F.explode(F.array("head", "last")).alias("b")).where("a != b")
+    first = written(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "near-first")
+    links = similar_pairs(close_signatures(first, classes), texts).checkpoint()
 
     roots = components(links)
     placed = in_shared.join(roots, "id", "left").select("key", "id", F.coalesce("root", "id").alias("root"))
@@ -150,9 +182,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         .join(first, ["a", "b"], "left_anti")
     )
-    more = similar_pairs(second, texts)
+    more = similar_pairs(close_signatures(second, classes), texts)
     roots = components(links.union(more).checkpoint())
     found = classes.select("set_key", "id").join(roots, "id", "left").select("set_key", F.coalesce("root", "id").alias("root"))
-    linked = signed.drop("keys").join(found, "set_key", "left")
+    linked = signed.drop("signature").join(found, "set_key", "left")
     component = F.coalesce("root", "doc_id")
     return linked.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
