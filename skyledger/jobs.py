@@ -174,7 +174,7 @@ def monthly_completeness_job(spark, tables_dir):
 
 
 def dashboard_job(spark, tables_dir, flt: Filter | None = None, aggregation: str = "monthly"):
-    return dash.dashboard(Tables(spark, tables_dir), flt or dash.DEFAULT_FILTER, aggregation).as_rows()
+    return dash.dashboard(Tables(spark, tables_dir), flt or ALL, aggregation).as_rows()
 
 
 # -- the location list and request planning ------------------------------------

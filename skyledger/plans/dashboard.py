@@ -17,8 +17,8 @@ from ..operators import kpis, series, stats
 from ..operators.star import Filter, star_join
 from ..sources.tables import Tables
 
-# The dashboard opens on the daily mean temperature of 2020 to 2024, by month.
-DEFAULT_FILTER = Filter(codes=["temperature_2m_mean"], start="2020-01-01", end="2024-12-31")
+# What the page shows when it opens: the mean temperature of 2020 to 2024, by month.
+OPENING_VIEW = Filter(codes=["temperature_2m_mean"], start="2020-01-01", end="2024-12-31")
 
 
 @dataclass
@@ -51,7 +51,7 @@ class Dashboard:
         return out
 
 
-def dashboard(tables: Tables, flt: Filter = DEFAULT_FILTER, aggregation: str = "monthly") -> Dashboard:
+def dashboard(tables: Tables, flt: Filter = Filter(), aggregation: str = "monthly") -> Dashboard:
     if aggregation not in ("daily", "monthly"):
         raise ValueError("aggregation must be 'daily' or 'monthly'")
     joined = star_join(tables.fact_weather_daily, tables.dim_location, tables.dim_variable, flt).persist(

@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, date_key, month_key, utc_day
-from ..functions.filters import city_matches, keep
 from ..functions.joins import dimension
 from ..functions.partitions import spread
 from ..operators import dimensions, merge
@@ -143,10 +142,11 @@ def load(
     value_window: keep only candidates dated inside it (the refresh window).
     """
     codes = catalog_codes(catalog)
+    chosen = select_locations(entries, cities)  # fails before anything is written
     variable_ids = seed_variable_dimension(wh, catalog)
-    chosen = select_locations(entries, cities)
     upsert_location_dimension(wh, chosen, now)
-    payloads = keep(payloads, city_matches(F.col("city"), cities))
+    if cities:  # the chosen (city, country) keys, so a namesake elsewhere stays out
+        payloads = payloads.join(chosen.select("city", "country"), ["city", "country"], "left_semi")
 
     assessed = assess(wh, payloads, codes, variable_ids, wh.read("dim_location").select("city", "country", "location_id"))
     quarantine(wh, assessed)

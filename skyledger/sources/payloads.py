@@ -27,16 +27,14 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 CORRUPT = "_corrupt_record"
 
 
-def catalog_codes(variable_catalog: DataFrame, max_codes: int = 1000) -> list[str]:
+def catalog_codes(variable_catalog: DataFrame) -> list[str]:
     """The catalogue codes in catalog_pos order.
 
     The catalogue is a small fixed dimension (one row per measured variable);
     its codes name the arrays of a payload, so they are needed on the driver
-    to build the parse schema. The size is checked before collecting.
+    to build the parse schema.
     """
-    rows = variable_catalog.select("catalog_pos", "code").limit(max_codes + 1).collect()
-    if len(rows) > max_codes:
-        raise ValueError(f"variable catalogue has more than {max_codes} codes")
+    rows = variable_catalog.select("catalog_pos", "code").collect()
     return [r["code"] for r in sorted(rows, key=lambda r: r["catalog_pos"])]
 
 
@@ -75,16 +73,18 @@ def parse_bodies(payloads: DataFrame, codes: Sequence[str]) -> DataFrame:
     are checked one by one: a text that reads wholly as a decimal number is
     converted, anything else rejects the payload.
     """
-    opts = {"columnNameOfCorruptRecord": CORRUPT}
+    opts = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    # The reader stops at the end of the object, so text behind it is looked for here.
+    closed = F.right(F.col("body"), F.lit(64)).rlike(r"\}\s*$")
     # An explicit date pattern turns off the lenient fallback that would
     # read "2024-01" as a date; a time that does not match makes the record
     # corrupt, so the payload takes the checked text path below.
     typed = F.from_json(F.col("body"), _body_schema(codes, "double", "date"), {**opts, "dateFormat": "yyyy-MM-dd"})
     keep = [c for c in payloads.columns if c != "body"]
-    first = payloads.select(*keep, "body", typed.alias("t"))
-    exact = F.col("t")[CORRUPT].isNull() & F.col("body").isNotNull()
+    first = payloads.select(*keep, "body", typed.alias("t"), F.coalesce(closed, F.lit(False)).alias("_closed"))
+    exact = F.col("t")[CORRUPT].isNull() & F.col("_closed")
     loose = F.when(~exact & F.col("body").isNotNull(), F.from_json(F.col("body"), _body_schema(codes, "string", "string"), opts))
-    both = first.select(*keep, F.col("body").isNull().alias("_no_body"), exact.alias("_exact"), "t", loose.alias("s"))
+    both = first.select(*keep, F.col("body").isNull().alias("_no_body"), exact.alias("_exact"), "_closed", "t", loose.alias("s"))
 
     is_exact = F.col("_exact")
 
@@ -104,7 +104,7 @@ def parse_bodies(payloads: DataFrame, codes: Sequence[str]) -> DataFrame:
             lambda t: t.isNull() | ~t.rlike(DATE_PATTERN) | F.try_to_date(t, "yyyy-MM-dd").isNull(),
         )
     )
-    corrupt = F.when(is_exact, F.lit(False)).otherwise(F.col("s")[CORRUPT].isNotNull())
+    corrupt = F.when(is_exact, F.lit(False)).otherwise(F.col("s")[CORRUPT].isNotNull() | ~F.col("_closed"))
     checks = [
         (F.col("error").isNotNull(), F.concat(F.lit("fetch failed: "), F.col("error"))),
         (F.col("_no_body"), F.lit("no body")),

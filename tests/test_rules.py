@@ -31,29 +31,24 @@ def facts(spark, tables_dir):
     return summary, {(r.city, r.country, str(r.date), r.variable_code): r.value for r in rows}
 
 
-def test_expansion_gives_days_times_variables_rows(spark):
-    t = TableSet(spark).locations(("A", "X")).payloads((1, "A", "X", T0, body([D1, D2], same_values(2, [1.0, 2.0])), None))
-    rows = jobs.to_long_job(spark, t.dir).collect()
-    assert len(rows) == 20
-    assert {r.variable_code for r in rows} == set(CODES)
-    assert {str(r.date) for r in rows} == {D1, D2}
-
-
-def test_null_values_survive_reshaping(spark):
-    t = TableSet(spark).locations(("A", "X")).payloads((1, "A", "X", T0, body([D1]), None))
-    rows = jobs.to_long_job(spark, t.dir).collect()
-    assert len(rows) == 10 and all(r.value is None for r in rows)
-    assert jobs.drop_missing_job(spark, t.dir).count() == 0
-
-
-def test_ragged_arrays_reject_the_payload(spark):
-    values = same_values(2, [1.0, 2.0])
-    values["temperature_2m_max"] = [1.0]
-    t = TableSet(spark).locations(("A", "X")).payloads((1, "A", "X", T0, body([D1, D2], values), None))
+def test_each_value_keeps_its_day_and_variable(spark):
+    days = ["2023-02-27", "2023-02-28", "2023-03-01"]
+    values = {code: [10 * i + k if (i + k) % 4 else None for k in range(3)] for i, code in enumerate(CODES)}
+    t = TableSet(spark).locations(("Brim", "Oss")).payloads((5, "Brim", "Oss", T0, body(days, values), None))
+    expected = {(day, code, values[code][k]) for k, day in enumerate(days) for code in CODES}
+    assert {(str(r.date), r.variable_code, r.value) for r in jobs.to_long_job(spark, t.dir).collect()} == expected
+    kept = {(str(r.date), r.variable_code, r.value) for r in jobs.drop_missing_job(spark, t.dir).collect()}
+    assert kept == {x for x in expected if x[2] is not None}
+
+
+def test_first_array_of_the_wrong_length_is_named(spark):
+    """Two arrays are off, one too long and one too short; catalogue order decides which is reported."""
+    values = same_values(3, [4.0, 5.0, 6.0]) | {CODES[7]: [1.0], CODES[4]: [1.0, 2.0, 3.0, 4.0]}
+    days = ["2023-05-01", "2023-05-02", "2023-05-03"]
+    t = TableSet(spark).locations(("Brim", "Oss")).payloads((5, "Brim", "Oss", T0, body(days, values), None))
     r = jobs.validate_payloads_job(spark, t.dir).first()
-    assert (r.valid, r.bad_code, r.actual_length, r.expected_length) == (False, "temperature_2m_max", 1, 2)
-    q = jobs.quarantine_payloads_job(spark, t.dir).first()
-    assert q.stage == "validate"
+    assert (r.valid, r.bad_code, r.actual_length, r.expected_length) == (False, CODES[4], 4, 3)
+    assert [r.stage for r in jobs.quarantine_payloads_job(spark, t.dir).collect()] == ["validate"]
 
 
 @pytest.mark.parametrize(
@@ -67,6 +62,13 @@ def test_ragged_arrays_reject_the_payload(spark):
         (body([D1], {"rain_sum": [True]}), False),
         ('{"latitude":1,"longitude":2,"timezone":"UTC","daily":{"time":["2024-01-0', False),
         (body([D1], latitude="1.5"), False),
+        (body([D1], latitude="NaN"), False),
+        (body([D1], {"rain_sum": ["NaN"]}), False),
+        (body([D1], {"rain_sum": ["Infinity"]}), False),
+        (body([D1], {"rain_sum": [float("nan")]}), False),
+        (body([D1]).replace('"', "'"), False),
+        (body([D1]) + " and more", False),
+        (body([D1]) + " \n", True),
         (body([D1], {"rain_sum": ["1.5"]}), True),
         (body([D1], {"rain_sum": [-999]}), True),
         (body([D1], extra_field=1), True),
