@@ -7,7 +7,6 @@ row. Each worker remembers the ids of words it has seen and hands only new ones
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
 from functools import cache
 from struct import pack
 from unicodedata import is_normalized
@@ -15,7 +14,8 @@ from unicodedata import is_normalized
 import numpy as np
 
 END_ID = 2
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
+GROUP = 300  # texts split at a time; their words take several times the texts' memory
 TRAILING = b".,;:!?#*$%&|<>)"
 LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
 
@@ -33,8 +33,11 @@ class WordEncoder:
         self.letters: dict[int, str] = {}  # a letter's bytes, as the vocabulary spells them
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty. No special tokens are added."""
+        return [ids for at in range(0, len(texts), GROUP) for ids in self._encode(texts[at : at + GROUP])]
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         # Lower case is the tokenizer's own first step; only A-Z is lowered here. Special tokens are
         # matched before that step, so texts that might hold one go to the tokenizer whole.
         split = [t if t and "<|" in t else (t or "").encode().lower().split() for t in texts]
