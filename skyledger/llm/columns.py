@@ -14,6 +14,7 @@ from ..sources.warehouse import shared_folder
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -46,10 +47,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to a new folder in the shared checkpoint folder and read it back.
 
     Later steps then start from the files: nothing before them runs again, and a lost executor
-    costs nothing that was written. Unlike a checkpoint, the table is compressed.
+    costs nothing that was written. Unlike a checkpoint, the table is compressed. As nobody needs
+    the shuffle files behind a written table, Spark removes them once it is complete.
     """
     path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -5,11 +5,12 @@ id. Sorting all suffixes would put each string beside its earlier copies, but ta
 input. Only strings around shared content need that: of each string, the least of its short
 substrings by hash is its anchor, so equal strings have equal anchors.
 
-1. Anchors that only one document holds are dropped, and with them nearly all text.
-2. The strings of one anchor in one document form a stretch of text. Where a smaller id holds the
+1. Of equal texts the one with the smallest id is compared; the others go whole.
+2. Anchors that only one text holds are dropped, and with them nearly all text.
+3. The strings of one anchor in one document form a stretch of text. Where a smaller id holds the
    same stretch, all of it goes.
-3. The stretches left, one of each kind, are cut into suffixes of `length` bytes. In suffix order
-   equal ones are neighbours, and the smallest id among them says which are later copies.
+4. The stretches left, one of each kind, are cut into suffixes of `length` bytes. Equal ones are
+   brought together by two hashes (128 bits), and the smallest id among them says which are later copies.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,30 +29,52 @@ LENGTH = 50
 ANCHOR = 20
 
 _CODES = np.random.default_rng(50).integers(1, 2**63, 256, np.uint64)
-_TURN = np.uint64(0xD6E8FEB86659FD93)
+_TURN, _SPREAD = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
+_PLACE = np.uint64(2**32 - 1)
+
+
+def string_hashes(data: bytes, size: int) -> np.ndarray:
+    """The hash of each string of `size` bytes, put together from strings of 1, 2, 4, 8... bytes."""
+
+    def joined(left: np.ndarray, right: np.ndarray, apart: int) -> np.ndarray:
+        both = (left[: len(right) - apart] * _TURN + right[apart:]) * _SPREAD
+        return both ^ (both >> np.uint64(31))
+
+    power, width, hashes, done = _CODES[np.frombuffer(data, np.uint8)], 1, None, 0
+    while True:
+        if size & width:
+            hashes = power if hashes is None else joined(hashes, power, done)
+            done += width
+        if done == size:
+            return hashes
+        power, width = joined(power, power, width), 2 * width
+
+
+def least_places(hashes: np.ndarray, size: int) -> np.ndarray:
+    """For each run of `size` hashes, the place of its least one (by the upper half, then the first)."""
+    least, width = (hashes & ~_PLACE) | np.arange(len(hashes), dtype=np.uint64), 1
+    while width < size:
+        step = min(width, size - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return (least & _PLACE).astype(np.int64)
 
 
 def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each string of `length` bytes by its start: where its anchor starts, and the anchor's hash."""
     if len(data) < length:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    codes = _CODES[np.frombuffer(data, np.uint8)]
-    size, n = min(ANCHOR, length), len(data) - min(ANCHOR, length) + 1
-    hashes = np.zeros(n, np.uint64)
-    for k in range(size):
-        hashes = (hashes ^ codes[k : n + k]) * _TURN
-        hashes ^= hashes >> np.uint64(31)
-    windows = sliding_window_view(hashes, length - size + 1)
-    at = np.concatenate([windows[i : i + 65536].argmin(1) for i in range(0, len(windows), 65536)]) + np.arange(len(windows))
+    size = min(ANCHOR, length)
+    hashes = string_hashes(data, size)
+    at = least_places(hashes, length - size + 1)
     return at, hashes[at].view(np.int64)
 
 
-def stretches(data: bytes, shared: list[int], length: int) -> list[tuple[int, int, int, int]]:
+def stretches(data: bytes, shared: np.ndarray, length: int) -> list[tuple[int, int, int, int]]:
     """(anchor hash, hash of the stretch, first start, last start) for each anchor place with a shared hash."""
     at, hashes = anchors(data, length)
     first = np.flatnonzero(np.diff(at, prepend=-1))
     last = np.append(first[1:], len(at)) - 1
-    wanted = np.isin(hashes[first], np.array(shared, np.int64))
+    wanted = np.isin(hashes[first], shared)
     return [
         (h, xxhash.xxh3_64_intdigest(data[a : b + length]) - 2**63, a, b)
         for h, a, b in zip(hashes[first[wanted]].tolist(), first[wanted].tolist(), last[wanted].tolist())
@@ -63,6 +85,13 @@ def _rows(columns: list, schema: list[tuple[str, pa.DataType]]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, schema)], [n for n, _ in schema])
 
 
+def lists(column: pa.ListArray) -> list[np.ndarray]:
+    """An Arrow column of lists as one array of numbers per row."""
+    ends = column.offsets.to_numpy()
+    values = column.values.to_numpy()
+    return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans (maximal runs removed) and kept (the remaining bytes).
 
@@ -72,25 +101,30 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     """
     text = filled(text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.cast("binary").alias("data"), F.xxhash64(id_col, text).alias("row"))
-    known = texts.where(F.col("doc_id").isNotNull())
+    known = texts.where(F.col("doc_id").isNotNull()).withColumn("content", F.xxhash64("data"))
+
+    rows = known.select("row", "doc_id", "content", F.hash("data").alias("check"))
+    first_ids = rows.groupBy("content", "check").agg(F.min("doc_id").alias("first_id"))
+    rows = written(rows.join(first_ids, ["content", "check"]).distinct(), "repeats-texts")
+    firsts, copies = rows.where("doc_id = first_id").select("row", "content"), rows.where("doc_id > first_id").select("row")
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.unique(anchors(d, length)[1]) for d in batch["data"].to_pylist()]
-            sizes = [len(x) for x in found]
-            if sum(sizes):
-                ids, rows = (np.repeat(batch[c].to_numpy(), sizes) for c in ("doc_id", "row"))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(ids), pa.array(rows)], ["anchor", "doc_id", "row"])
+            if found:
+                contents = np.repeat(batch["content"].to_numpy(), [len(x) for x in found])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(contents)], ["anchor", "content"])
 
-    held_by = written(known.mapInArrow(held, "anchor long, doc_id long, row long"), "repeats-anchors")
-    several = held_by.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
-    shared = held_by.join(several, "anchor").groupBy("row").agg(F.collect_list("anchor").alias("shared"))
+    held_by = known.select("data", "content").mapInArrow(held, "anchor long, content long")
+    several = held_by.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("anchor")
+    shared = held_by.join(several, "anchor").groupBy("content").agg(F.collect_set("anchor").alias("shared"))
+    shared = written(shared.join(firsts, "content").select("row", "shared"), "repeats-anchors")
 
     stretch = [("anchor", pa.int64()), ("stretch", pa.int64()), ("doc_id", pa.int64()), ("row", pa.int64()), ("first", pa.int64()), ("last", pa.int64())]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(h, s, i, r, a, b) for i, d, r, shared in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "row", "shared"))) for h, s, a, b in stretches(d, shared, length)]
+            rows = [(h, s, i, r, a, b) for i, d, r, shared in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "row")), lists(batch["shared"])) for h, s, a, b in stretches(d, shared, length)]
             if rows:
                 yield _rows(list(zip(*rows)), stretch)
 
@@ -101,24 +135,28 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
 
     varied = earliest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     left = placed.where("earliest = doc_id").join(varied, "anchor").groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
-    suffix = [("suffix", pa.binary()), ("doc_id", pa.int64()), ("row", pa.int64()), ("first", pa.int64())]
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, d, r, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "row", "stretches"))):
-                starts = [p for x in places for p in range(x["first"], x["last"] + 1)]
-                yield _rows([[d[p : p + length] for p in starts], [i] * len(starts), [r] * len(starts), starts], suffix)
+                starts = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in places])
+                columns = [anchors(d, length)[1][starts], string_hashes(d, length)[starts].view(np.int64), np.full(len(starts), i), np.full(len(starts), r), starts]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "suffix", "doc_id", "row", "first"])
 
-    cut_up = written(known.join(left, "row").mapInArrow(suffixes, "suffix binary, doc_id long, row long, first long"), "repeats-suffixes")
-    original = cut_up.groupBy("suffix").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
-    single = cut_up.join(original, "suffix").where("earliest < doc_id").select("row", "first", F.col("first").alias("last"))
+    cut_up = written(known.join(left, "row").mapInArrow(suffixes, "anchor long, suffix long, doc_id long, row long, first long"), "repeats-suffixes")
+    original = cut_up.groupBy("anchor", "suffix").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
+    single = cut_up.join(original, ["anchor", "suffix"]).where("earliest < doc_id").select("row", "first", F.col("first").alias("last"))
     removed = whole.union(single).distinct().groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("removed"))
+    removed = written(removed.withColumn("copy", F.lit(False)).union(copies.select("row", F.lit(None), F.lit(True))), "repeats-removed")
 
     result = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(i, len(d), *without(d, [(x["first"], x["last"] + length) for x in spans or []])) for i, d, spans in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "removed")))]
+            rows = []
+            for i, d, spans, copy in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "removed", "copy"))):
+                spans = [(0, len(d))] if copy and len(d) >= length else [(x["first"], x["last"] + length) for x in spans or []]
+                rows.append((i, len(d), *without(d, spans)))
             yield _rows(list(zip(*rows)) or [[]] * len(result), result)
 
     return texts.join(removed, "row", "left").mapInArrow(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
