@@ -9,13 +9,15 @@ substrings by hash is its anchor, so equal strings have equal anchors.
 2. Anchors that only one text holds are dropped, and with them nearly all text.
 3. The strings of one anchor in one document form a stretch of text. Where a smaller id holds the
    same stretch, all of it goes.
-4. The stretches left, one of each kind, are cut into suffixes of `length` bytes. Equal ones are
-   brought together by two hashes (128 bits), and the smallest id among them says which are later copies.
+4. Of the stretches left, one of each kind is cut into blocks of neighbouring strings, and these are
+   compared in the same way; what is left of them is cut into single strings. Only strings beside a
+   difference come so far. Equal pieces meet by two hashes (128 bits).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from .columns import filled, written
 
 LENGTH = 50
 ANCHOR = 20
+BLOCK = 8
 
 _CODES = np.random.default_rng(50).integers(1, 2**63, 256, np.uint64)
 _TURN, _SPREAD = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
@@ -69,20 +72,18 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at].view(np.int64)
 
 
-def stretches(data: bytes, shared: np.ndarray, length: int) -> list[tuple[int, int, int, int]]:
-    """(anchor hash, hash of the stretch, first start, last start) for each anchor place with a shared hash."""
-    at, hashes = anchors(data, length)
-    first = np.flatnonzero(np.diff(at, prepend=-1))
-    last = np.append(first[1:], len(at)) - 1
-    wanted = np.isin(hashes[first], shared)
-    return [
-        (h, xxhash.xxh3_64_intdigest(data[a : b + length]) - 2**63, a, b)
-        for h, a, b in zip(hashes[first[wanted]].tolist(), first[wanted].tolist(), last[wanted].tolist())
-    ]
+def pieces(data: bytes, starts: np.ndarray, width: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut the strings at `starts` (ascending) into pieces of up to `width` neighbours with one anchor.
 
-
-def _rows(columns: list, schema: list[tuple[str, pa.DataType]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, schema)], [n for n, _ in schema])
+    Pieces are cut by the distance to the anchor, so equal strings fall into like pieces. Per piece: the
+    hash of what all strings of a full piece share, the hash of the piece, its first and its last start.
+    """
+    at = anchors(data, length)[0][starts]
+    middle = at - (at - starts) // width * width
+    cut = np.flatnonzero((np.diff(middle, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+    first, last = starts[cut], starts[np.append(cut[1:], len(starts)) - 1]
+    whole = [xxhash.xxh3_64_intdigest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
+    return string_hashes(data, length - width + 1)[middle[cut]].view(np.int64), np.array(whole, np.uint64).view(np.int64), first, last
 
 
 def lists(column: pa.ListArray) -> list[np.ndarray]:
@@ -120,36 +121,37 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     shared = held_by.join(several, "anchor").groupBy("content").agg(F.collect_set("anchor").alias("shared"))
     shared = written(shared.join(firsts, "content").select("row", "shared"), "repeats-anchors")
 
-    stretch = [("anchor", pa.int64()), ("stretch", pa.int64()), ("doc_id", pa.int64()), ("row", pa.int64()), ("first", pa.int64()), ("last", pa.int64())]
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(h, s, i, r, a, b) for i, d, r, shared in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "row")), lists(batch["shared"])) for h, s, a, b in stretches(d, shared, length)]
-            if rows:
-                yield _rows(list(zip(*rows)), stretch)
-
-    found = written(known.join(shared, "row").mapInArrow(cut, "anchor long, stretch long, doc_id long, row long, first long, last long"), "repeats-stretches")
-    earliest = found.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("earliest"))
-    placed = written(found.join(earliest, ["anchor", "stretch"]), "repeats-placed")
-    whole = placed.where("earliest < doc_id").select("row", "first", F.col("last").alias("last"))
-
-    varied = earliest.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    left = placed.where("earliest = doc_id").join(varied, "anchor").groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("stretches"))
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, d, r, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "row", "stretches"))):
-                starts = np.concatenate([np.arange(x["first"], x["last"] + 1) for x in places])
-                columns = [anchors(d, length)[1][starts], string_hashes(d, length)[starts].view(np.int64), np.full(len(starts), i), np.full(len(starts), r), starts]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["anchor", "suffix", "doc_id", "row", "first"])
-
-    cut_up = written(known.join(left, "row").mapInArrow(suffixes, "anchor long, suffix long, doc_id long, row long, first long"), "repeats-suffixes")
-    original = cut_up.groupBy("anchor", "suffix").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
-    single = cut_up.join(original, ["anchor", "suffix"]).where("earliest < doc_id").select("row", "first", F.col("first").alias("last"))
-    removed = whole.union(single).distinct().groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("removed"))
+    def cut(places: DataFrame, width: int) -> DataFrame:
+        """The pieces of the texts in `places`: strings with a shared anchor, or between given starts."""
+
+        def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                chosen = lists(batch["shared"]) if "shared" in batch.schema.names else batch["places"].to_pylist()
+                for i, d, r, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "row")), chosen):
+                    if isinstance(places, np.ndarray):
+                        starts = np.flatnonzero(np.isin(anchors(d, length)[1], places))
+                    else:
+                        starts = np.unique(np.concatenate([np.arange(x["first"], x["last"] + 1) for x in places]))
+                    near, whole, first, last = pieces(d, starts, width, length)
+                    columns = [near, whole, np.full(len(near), i), np.full(len(near), r), first, last]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["near", "whole", "doc_id", "row", "first", "last"])
+
+        return known.join(places, "row").mapInArrow(cut_texts, "near long, whole long, doc_id long, row long, first long, last long")
+
+    places, later = shared, []
+    for width in sorted({length - min(ANCHOR, length) + 1, min(BLOCK, length - min(ANCHOR, length) + 1), 1}, reverse=True):
+        found = written(cut(places, width), "repeats-pieces")
+        earliest = found.groupBy("near", "whole").agg(F.min("doc_id").alias("earliest"))
+        placed = written(found.join(earliest, ["near", "whole"]), "repeats-placed")
+        later.append(placed.where("earliest < doc_id").select("row", "first", "last"))
+        originals = placed.where("earliest = doc_id")
+        varied = originals.groupBy("near").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high").select("near")
+        places = originals.join(varied, "near").groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("places"))
+
+    removed = reduce(DataFrame.union, later).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
     removed = written(removed.withColumn("copy", F.lit(False)).union(copies.select("row", F.lit(None), F.lit(True))), "repeats-removed")
 
-    result = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]
+    result = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()})
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +159,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
             for i, d, spans, copy in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "removed", "copy"))):
                 spans = [(0, len(d))] if copy and len(d) >= length else [(x["first"], x["last"] + length) for x in spans or []]
                 rows.append((i, len(d), *without(d, spans)))
-            yield _rows(list(zip(*rows)) or [[]] * len(result), result)
+            yield pa.RecordBatch.from_pylist([dict(zip(result.names, r)) for r in rows], result)
 
     return texts.join(removed, "row", "left").mapInArrow(keep, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
