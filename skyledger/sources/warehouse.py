@@ -51,7 +51,6 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.run_id = uuid.uuid4().hex[:12]
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
@@ -62,7 +61,8 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def staging(self, name: str) -> str:
-        return f"{self.root}/runs/{self.run_id}/{name}"
+        """A new folder for each staged table, so that a later load never touches what an earlier one returned."""
+        return f"{self.root}/runs/{uuid.uuid4().hex[:12]}/{name}"
 
     # -- reading -------------------------------------------------------------
 
@@ -136,10 +136,8 @@ def write_by_month(rows: DataFrame, path: str, mode: str, order: list[str], dyna
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    w = out.write.mode(mode).partitionBy("month_id")
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.parquet(path)
+    months = "dynamic" if dynamic else "static"
+    out.write.mode(mode).partitionBy("month_id").option("partitionOverwriteMode", months).parquet(path)
 
 
 def write_fact(rows: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
