@@ -71,31 +71,23 @@ def monthly_series_job(spark, tables_dir, flt: Filter = ALL):
 
 
 def nest_series_job(spark, tables_dir, flt: Filter = ALL):
-    return series.nest_series(series.daily_series(_joined(spark, tables_dir, flt)))
+    return series.nest_series(series.series_points(_joined(spark, tables_dir, flt)))
 
 
 def nest_series_by_country_job(spark, tables_dir, flt: Filter = ALL):
-    return series.nest_series_by_country(series.daily_series(_joined(spark, tables_dir, flt)))
+    return series.nest_series_by_country(series.series_points(_joined(spark, tables_dir, flt)))
 
 
 def monthly_series_nested_job(spark, tables_dir, flt: Filter = ALL):
-    return series.nest_series(series.monthly_series(_joined(spark, tables_dir, flt)))
-
-
-def _nested(spark, tables_dir, flt, aggregation):
-    if aggregation not in ("daily", "monthly"):
-        raise ValueError("aggregation must be 'daily' or 'monthly'")
-    joined = _joined(spark, tables_dir, flt)
-    rows = series.daily_series(joined) if aggregation == "daily" else series.monthly_series(joined)
-    return series.nest_series(rows)
+    return series.nest_series(series.series_points(_joined(spark, tables_dir, flt), "monthly"))
 
 
 def series_json_job(spark, tables_dir, flt: Filter = ALL, aggregation: str = "daily"):
-    return series.series_document(_nested(spark, tables_dir, flt, aggregation))
+    return series.series_document(series.nest_series(series.series_points(_joined(spark, tables_dir, flt), aggregation)))
 
 
 def series_totals_job(spark, tables_dir, flt: Filter = ALL, aggregation: str = "daily"):
-    return series.series_totals(_nested(spark, tables_dir, flt, aggregation))
+    return series.series_totals(series.series_points(_joined(spark, tables_dir, flt), aggregation))
 
 
 def period_stats_job(spark, tables_dir, flt: Filter = ALL):

@@ -6,28 +6,42 @@ rows (a global aggregate would give one row of nulls).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .stats import PERIOD_STATS_SQL
 
 
+def _extremes() -> list[Column]:
+    """Aggregates lo and hi: the least (min, city) and the least (-max, city) of the rows that have both."""
+    both = F.col("min").isNotNull() & F.col("max").isNotNull()
+    return [
+        F.min(F.when(both, F.struct(F.col("min").alias("v"), F.col("city").alias("c")))).alias("lo"),
+        F.min(F.when(both, F.struct((-F.col("max")).alias("v"), F.col("city").alias("c")))).alias("hi"),
+    ]
+
+
+def _extreme_columns() -> list[Column]:
+    lo, hi = F.col("lo"), F.col("hi")
+    return [lo["v"].alias("min_value"), lo["c"].alias("min_city"), (-hi["v"]).alias("max_value"), hi["c"].alias("max_city")]
+
+
+def _totals() -> list[Column]:
+    has_avg = F.col("avg").isNotNull()
+    weighted = F.sum(F.when(has_avg, F.col("avg") * F.col("count"))) / F.sum(F.when(has_avg, F.col("count")))
+    return [
+        weighted.alias("weighted_avg"),
+        F.sum("count").cast("long").alias("total_count"),
+        F.count(F.lit(1)).alias("n_rows"),
+    ]
+
+
 def kpi_extremes(stats: DataFrame) -> DataFrame:
     """Lowest minimum and highest maximum per variable, with the holding city.
 
-    Ties go to the city that sorts first, for both: the minimum is the least
-    (min, city) and the maximum the least (-max, city).
+    Ties go to the city that sorts first, for both. A variable without values has no row.
     """
-    rows = stats.where(F.col("min").isNotNull() & F.col("max").isNotNull())
-    lo = F.min(F.struct(F.col("min").alias("v"), F.col("city").alias("c")))
-    hi = F.min(F.struct((-F.col("max")).alias("v"), F.col("city").alias("c")))
-    return rows.groupBy("variable").agg(lo.alias("lo"), hi.alias("hi")).select(
-        "variable",
-        F.col("lo")["v"].alias("min_value"),
-        F.col("lo")["c"].alias("min_city"),
-        (-F.col("hi")["v"]).alias("max_value"),
-        F.col("hi")["c"].alias("max_city"),
-    )
+    return stats.groupBy("variable").agg(*_extremes()).where("lo is not null").select("variable", *_extreme_columns())
 
 
 def kpi_totals(stats: DataFrame) -> DataFrame:
@@ -35,37 +49,13 @@ def kpi_totals(stats: DataFrame) -> DataFrame:
 
     weighted_avg = sum(avg * count) / sum(count) over rows with a mean.
     """
-    has_avg = F.col("avg").isNotNull()
-    return stats.groupBy("variable").agg(
-        (
-            F.sum(F.when(has_avg, F.col("avg") * F.col("count")))
-            / F.sum(F.when(has_avg, F.col("count")))
-        ).alias("weighted_avg"),
-        F.sum("count").cast("long").alias("total_count"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
+    return stats.groupBy("variable").agg(*_totals())
 
 
 def kpi_cards(stats: DataFrame) -> DataFrame:
-    """The four KPI cards per variable in one row."""
-    units = stats.groupBy("variable").agg(F.max("unit").alias("unit"))
-    totals = kpi_totals(stats)
-    extremes = kpi_extremes(stats)
-    return (
-        totals.join(units, "variable")
-        .join(extremes, "variable", "left")
-        .select(
-            "variable",
-            "unit",
-            "min_value",
-            "min_city",
-            "max_value",
-            "max_city",
-            "weighted_avg",
-            "n_rows",
-            "total_count",
-        )
-    )
+    """The four KPI cards per variable in one row, from one pass over the statistics."""
+    cards = stats.groupBy("variable").agg(F.max("unit").alias("unit"), *_extremes(), *_totals())
+    return cards.select("variable", "unit", *_extreme_columns(), "weighted_avg", "n_rows", "total_count")
 
 
 def rank_by_average(stats: DataFrame) -> DataFrame:

@@ -15,8 +15,19 @@ from .star import STAR_JOIN_SQL
 SERIES_COLUMNS = ["city", "country", "variable", "variable_name", "unit", "date", "value"]
 
 
+def series_points(joined: DataFrame, aggregation: str = "daily") -> DataFrame:
+    """The rows of daily_series or monthly_series in no order, for whoever groups them next."""
+    if aggregation not in ("daily", "monthly"):
+        raise ValueError("aggregation must be 'daily' or 'monthly'")
+    return _daily_points(joined) if aggregation == "daily" else _monthly_points(joined)
+
+
 def daily_series(joined: DataFrame) -> DataFrame:
     """One row per (filtered) star_join row, ordered by city, variable and date."""
+    return _daily_points(joined).orderBy("city", "variable", "date")
+
+
+def _daily_points(joined: DataFrame) -> DataFrame:
     return joined.select(
         "city",
         "country",
@@ -25,7 +36,7 @@ def daily_series(joined: DataFrame) -> DataFrame:
         "unit",
         "date",
         "value",
-    ).orderBy("city", "variable", "date")
+    )
 
 
 def monthly_series(joined: DataFrame) -> DataFrame:
@@ -35,6 +46,10 @@ def monthly_series(joined: DataFrame) -> DataFrame:
     and filters apply before grouping, so a partial month averages only its
     selected days. The aggregate is partial (map-side) then final.
     """
+    return _monthly_points(joined).orderBy("city", "variable", "date")
+
+
+def _monthly_points(joined: DataFrame) -> DataFrame:
     return (
         joined.groupBy(
             "city",
@@ -46,7 +61,6 @@ def monthly_series(joined: DataFrame) -> DataFrame:
         )
         .agg(F.avg("value").alias("value"))
         .select(*SERIES_COLUMNS)
-        .orderBy("city", "variable", "date")
     )
 
 
@@ -117,11 +131,12 @@ def series_document(nested: DataFrame) -> DataFrame:
     )
 
 
-def series_totals(nested: DataFrame) -> DataFrame:
-    """Number of series and of points in them; 0 and 0 when nothing matches."""
-    return nested.agg(
+def series_totals(series_rows: DataFrame) -> DataFrame:
+    """Number of series that nest_series makes of the rows, and of points in them; 0 and 0 without rows."""
+    sizes = series_rows.groupBy("city", "variable", "variable_name", "unit").agg(F.count(F.lit(1)).alias("n"))
+    return sizes.agg(
         F.count(F.lit(1)).alias("n_series"),
-        F.coalesce(F.sum(F.size("data")), F.lit(0)).cast("long").alias("n_points"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_points"),
     )
 
 

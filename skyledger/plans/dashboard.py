@@ -57,13 +57,12 @@ def dashboard(tables: Tables, flt: Filter = Filter(), aggregation: str = "monthl
     joined = star_join(tables.fact_weather_daily, tables.dim_location, tables.dim_variable, flt).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    rows = series.daily_series(joined) if aggregation == "daily" else series.monthly_series(joined)
-    nested = series.nest_series(rows)
+    rows = series.series_points(joined, aggregation)
     st = stats.period_stats(joined).persist(StorageLevel.MEMORY_AND_DISK)
     return Dashboard(
-        series=nested,
+        series=series.nest_series(rows),
         stats=st,
         kpi_cards=kpis.kpi_cards(st),
         ranking=kpis.rank_by_average(st),
-        totals=series.series_totals(nested),
+        totals=series.series_totals(rows),
     )

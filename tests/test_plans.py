@@ -56,3 +56,18 @@ def test_payload_path_runs_in_the_jvm(spark, sf001):
     for job in (jobs.parse_payloads_job, jobs.to_long_job, jobs.payload_status_job):
         plan = plan_of(job(spark, sf001))
         assert "Python" not in plan
+
+
+def optimized_plan(df) -> list[str]:
+    return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+
+
+def test_cards_and_reference_checks_read_the_fact_once(spark, sf001):
+    for job in (jobs.kpi_cards_job, jobs.check_foreign_keys_job):
+        scans = [line for line in optimized_plan(job(spark, sf001)) if "Relation" in line and "loaded_at" in line]
+        assert len(scans) == 1, job.__name__
+
+
+def test_series_are_not_sorted_before_they_are_grouped(spark, sf001):
+    for job, sorts in ((jobs.nest_series_job, 1), (jobs.monthly_series_nested_job, 1), (jobs.series_totals_job, 0)):
+        assert sum("Sort [" in line for line in optimized_plan(job(spark, sf001))) == sorts, job.__name__

@@ -179,7 +179,7 @@ def test_empty_input_gives_no_kpis_and_zero_totals(spark):
     j = _joined_from(spark, [("A", "X", "2024-01-01", "t", 1.0)]).where("false")
     st = stats.period_stats(j)
     assert kpis.kpi_cards(st).count() == 0 and kpis.kpi_totals(st).count() == 0
-    assert tuple(series.series_totals(series.nest_series(series.daily_series(j))).first()) == (0, 0)
+    assert tuple(series.series_totals(series.series_points(j)).first()) == (0, 0)
 
 
 
