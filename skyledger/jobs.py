@@ -29,7 +29,7 @@ from .settings import DEFAULT_LOOKBACK_DAYS
 from .sources import locations as loc
 from .sources.payloads import catalog_codes, distinct_payloads, parse_bodies, parsed_view
 from .sources.tables import Tables
-from .sources.warehouse import stage
+from .sources.warehouse import Warehouse, stage
 
 ALL = Filter()
 
@@ -197,8 +197,9 @@ def plan_refresh_requests_job(spark, tables_dir, as_of=None, lookback_days=DEFAU
 
 
 def seed_variables_job(spark, tables_dir):
-    t = Tables(spark, tables_dir)
-    return dimensions.seed_variables(t.variable_catalog, t.dim_variable)
+    wh = ingest.open_warehouse(spark, tables_dir, tables=("dim_variable",))
+    ingest.seed_variable_dimension(wh, Tables(spark, tables_dir).variable_catalog)
+    return wh.read("dim_variable")
 
 
 def upsert_locations_job(spark, tables_dir):
@@ -244,7 +245,7 @@ def validate_payloads_job(spark, tables_dir):
     codes = catalog_codes(t.variable_catalog)
     # Staged so the filter on the parse result cannot be pushed into the parse.
     parsed = stage(parse_bodies(spread(distinct_payloads(t.payloads)), codes), "parsed")
-    return pl.validate_payloads(parsed, codes)
+    return ingest.validate(Warehouse.fresh(spark), parsed, codes)
 
 
 def to_long_job(spark, tables_dir):
@@ -264,7 +265,9 @@ def resolve_keys_job(spark, tables_dir):
 
 def quarantine_payloads_job(spark, tables_dir):
     assessed, _, _ = _assessed(spark, tables_dir, distinct=False)
-    return pl.quarantine_payloads(assessed)
+    wh = Warehouse.fresh(spark)
+    ingest.quarantine(wh, assessed)
+    return wh.read("quarantine")
 
 
 def payload_status_job(spark, tables_dir):

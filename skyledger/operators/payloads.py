@@ -42,6 +42,19 @@ def length_check(codes: Sequence[str]) -> Column:
     )
 
 
+def length_message(bad: Column) -> Column:
+    return F.format_string("array %s has %d values, expected %d", bad["code"], bad["length"], F.size("time"))
+
+
+def invalid_payloads(parsed: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Quarantine rows of the accepted payloads that validation rejects, with the message."""
+    bad = length_check(codes)
+    rejected = parsed.where(F.col("parse_reason").isNull() & bad.isNotNull())
+    return rejected.select(
+        "payload_id", "city", "country", "fetched_at", F.lit("validate").alias("stage"), length_message(bad).alias("reason")
+    )
+
+
 def validate_payloads(parsed: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Per accepted payload: valid, and the first offending array if not."""
     bad = length_check(codes)
@@ -121,9 +134,7 @@ def assess_payloads(
         .when(parse_failed, F.col("parse_reason"))
         .when(
             bad_len.isNotNull(),
-            F.format_string(
-                "array %s has %d values, expected %d", bad_len["code"], bad_len["length"], F.size("time")
-            ),
+            length_message(bad_len),
         )
         .when(F.col("location_id").isNull(), F.lit("unknown location"))
         .when(outside, F.lit("a value is dated outside the calendar"))

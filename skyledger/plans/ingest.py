@@ -98,8 +98,18 @@ def assess(
 
 
 def quarantine(wh: Warehouse, assessed: DataFrame) -> None:
+    """Append the payloads that some stage stopped."""
+    add_to_quarantine(wh, pl.quarantine_payloads(assessed))
+
+
+def validate(wh: Warehouse, parsed: DataFrame, codes: list[str]) -> DataFrame:
+    """The verdict on each accepted payload; invalid ones go to the quarantine table."""
+    add_to_quarantine(wh, pl.invalid_payloads(parsed, codes))
+    return pl.validate_payloads(parsed, codes)
+
+
+def add_to_quarantine(wh: Warehouse, rows: DataFrame) -> None:
     """Append payloads not yet quarantined (idempotent on payload_id)."""
-    rows = pl.quarantine_payloads(assessed)
     if wh.exists("quarantine"):
         rows = rows.join(wh.read("quarantine").select("payload_id"), "payload_id", "left_anti")
     wh.append("quarantine", rows)

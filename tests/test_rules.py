@@ -17,7 +17,9 @@ from skyledger.operators import kpis, series, stats
 from skyledger.operators.calendar import build_calendar
 from skyledger.plans import ingest
 from skyledger.sources import fetch
+from skyledger.sources.payloads import array_column
 from skyledger.sources.tables import Tables
+from skyledger.sources.warehouse import Warehouse
 
 D1, D2 = "2024-01-01", "2024-01-02"
 
@@ -282,3 +284,20 @@ def test_copy_removal_paths_agree(spark, odd):
     assert sorted(map(tuple, distinct_payloads(payloads).collect())) == wanted
     assert sorted(map(tuple, distinct_payloads(payloads, max_repeated=0).collect())) == wanted
     assert len(wanted) < payloads.count()
+
+
+def test_validation_writes_invalid_payloads_to_the_quarantine(spark):
+    wh = Warehouse.fresh(spark)
+    parsed = spark.createDataFrame(
+        [
+            (1, "A", "X", dt.datetime(2024, 1, 3), None, [dt.date(2024, 1, 1), dt.date(2024, 1, 2)], [1.0, 2.0]),
+            (2, "B", "X", dt.datetime(2024, 1, 3), None, [dt.date(2024, 1, 1), dt.date(2024, 1, 2)], [1.0]),
+            (3, "C", "X", dt.datetime(2024, 1, 3), "no body", None, None),
+        ],
+        f"payload_id long, city string, country string, fetched_at timestamp, parse_reason string, time array<date>, {array_column(0)} array<double>",
+    )
+    for _ in range(2):  # a second run adds nothing
+        verdicts = {r.payload_id: r.valid for r in ingest.validate(wh, parsed, ["rain"]).collect()}
+    assert verdicts == {1: True, 2: False}
+    stored = [(r.payload_id, r.city, r.stage, r.reason) for r in wh.read("quarantine").collect()]
+    assert stored == [(2, "B", "validate", "array rain has 1 values, expected 2")]
