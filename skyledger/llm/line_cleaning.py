@@ -18,9 +18,11 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 MAX_LOST_PERCENT = 50
 
-# A line of running text ends a sentence; shorter lines (headings, list items) need no full stop.
-SENTENCE_END = r"[.!?:;,…。！？]"
+# Running text has sentence marks, though its last line may be cut off before one; shorter lines (headings, list items) need none.
+SENTENCE_MARK = r"[.!?:;,…।॥۔؟،؛።։](?![\p{L}\p{N}])|[。！？，、]"
 HEADING_CHARS = 80
+# Letters without case. Many of their scripts, such as Thai, are written without sentence marks.
+UNCASED = r"\p{Lo}"
 # More than one mark, and over one in twenty characters, is noise.
 MARKS = r"[#*$%&|<>^~{}!?]"
 MARK_SHARE = 20
@@ -28,27 +30,36 @@ MARK_SHARE = 20
 NAVIGATION = ["skip to content", "skip to main content", "back to top", "read more", "next page", "previous page", "log in", "sign in", "sign up", "share this", "print this page", "site map"]
 # ... and of lines that sites and licences repeat.
 BOILERPLATE = ["all rights reserved", "terms of use", "terms of service", "privacy policy", "cookie policy", "uses cookies", "use cookies", "licensed under", "released under the", "lorem ipsum", "enable javascript", "subscribe to our", "copyright ©"]
+PHRASE = r"(?<![\p{L}\p{N}])(?:" + "|".join(NAVIGATION + BOILERPLATE) + r")(?![\p{L}\p{N}])"
+# A notice is a sentence or two. A longer line that mentions such a phrase is a paragraph.
+NOTICE_CHARS = 160
 
 
-def has_phrase(text: Column) -> Column:
-    """Whether a text in lower case holds a navigation or boilerplate phrase."""
+def may_have_phrase(text: Column) -> Column:
+    """Whether a text in lower case holds the letters of a phrase, perhaps inside other words."""
     return reduce(lambda a, b: a | b, [text.contains(p) for p in NAVIGATION + BOILERPLATE])
 
 
+def is_notice(line: Column) -> Column:
+    """Whether a line in lower case is there for a phrase: it holds one, and is short or mostly phrases."""
+    rest = F.length(F.regexp_replace(line, PHRASE, ""))
+    return line.rlike(PHRASE) & ((F.length(line) < NOTICE_CHARS) | (2 * rest < F.length(line)))
+
+
 def well_formed(line: Column) -> Column:
-    """The punctuation rules: the line ends like a sentence unless it is short, and marks are few."""
-    end = F.right(F.rtrim(line), F.lit(2))  # the last sign may be a closing quote or bracket
+    """The punctuation rules: the line has sentence marks unless it is short or its script may lack them, and other marks are few."""
     marks = F.regexp_count(line, F.lit(MARKS))
-    return (end.rlike(SENTENCE_END) | (F.length(line) < HEADING_CHARS)) & ((marks <= 1) | (marks * MARK_SHARE <= F.length(line)))
+    unmarked = (F.length(line) < HEADING_CHARS) | (3 * F.regexp_count(line, F.lit(UNCASED)) > F.length(line))
+    return (line.rlike(SENTENCE_MARK) | unmarked) & ((marks <= 1) | (marks * MARK_SHARE <= F.length(line)))
 
 
 def passing_lines(text: Column, low: Column) -> Column:
     """The lines of a text (low: the same in lower case) that stay. A line without words always does.
 
-    Few documents hold a listed phrase; only their lines are searched for it.
+    Few documents may hold a listed phrase; only their lines are searched for it.
     """
     lines = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(WORD) | well_formed(line))
-    return F.when(has_phrase(low), F.filter(lines, lambda line: ~let(F.lower(line), has_phrase))).otherwise(lines)
+    return F.when(may_have_phrase(low), F.filter(lines, lambda line: ~let(F.lower(line), is_notice))).otherwise(lines)
 
 
 def word_windows(tokens: Column) -> Column:

@@ -95,6 +95,23 @@ def test_lines_that_fail_are_taken_out(spark):
     assert [got[i]["kept"] for i in range(1, 6)] == [True, True, False, False, False]
 
 
+def test_long_good_lines_stay(spark):
+    """Articles stored as one line, made up for the test: phrases inside words or in passing, other scripts, a last sentence cut off."""
+    numbered = lambda sentence: " ".join(sentence.format(i) for i in range(20))
+    good = [
+        numbered("Catalog in{0} was spread more{0} widely, a design in{0} itself.") + " The catalog in print was spread more thinly.",
+        numbered("Visitor{0} had{0} to{0} log{0} in twice.") + " They wanted to read more and had to sign in.",
+        numbered("यह{0} वाक्य{0} हिन्दी{0} में{0} है{0}।"),
+        numbered("یہ{0} جملہ{0} اردو{0} میں{0} ہے{0}۔"),
+        numbered("ข้อความ{0} ภาษาไทย{0} ไม่มี{0} เครื่องหมาย{0}"),
+        numbered("Sentence{0} of{0} the{0} text{0}.") + " And the last one is cut",
+    ]
+    notices = ["Log in", "This website uses cookies to improve your visit. By reading on, you accept our privacy policy.", "Read more. Sign in. " * 12]
+    docs = spark.createDataFrame([(i, "\n".join([text, *notices])) for i, text in enumerate(good)], "doc_id long, text string")
+    got = line_cleaning.clean_lines(docs, max_lost_percent=90).select("row.doc_id", "cleaned", "kept").orderBy("doc_id").collect()
+    assert [r["cleaned"] for r in got] == good and all(r["kept"] for r in got)
+
+
 def test_document_shards(spark, folder):
     rows, texts = jobs.document_shards(spark, folder).toPandas(), {i: t for i, t, _ in documents(spark, folder)}
     assert sorted(rows.doc_id) == sorted(texts)
