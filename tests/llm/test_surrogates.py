@@ -35,6 +35,31 @@ def test_types_and_coreference(spark):
     assert replaced(spark, TEXTS, "other")[0] != a
 
 
+def test_whole_names_and_later_mentions(spark):
+    """Made-up people: every part of a name goes, and the same part gets the same surrogate without its title."""
+    texts = [
+        "Mr. John Smith met Mrs. O'Brien-McDonald. Smith's friend John left; O'Brien-McDonald and SMITH stayed, the smith too.",
+        "Frau Dr. Anna von der Heide kam. Heide blieb.",
+        "Ms. Παπαδοπούλου and Mr. 王小明 spoke.",
+    ]
+    a, b, c = replaced(spark, texts)
+    m = re.fullmatch(r"Mr\. (\w+) (\w+) met Mrs\. (\w+)\. (\w+)'s friend (\w+) left; (\w+) and (\w+) stayed, the smith too\.", a)
+    assert m and m[1] == m[5] and m[2] == m[4] == m[7] and m[3] == m[6] and len({m[1], m[2], m[3], "John", "Smith"}) == 5
+    m = re.fullmatch(r"Frau Dr\. (\w+) von der (\w+) kam\. (\w+) blieb\.", b)
+    assert m and m[2] == m[3] != "Heide" and m[1] != "Anna"
+    assert re.fullmatch(r"Ms\. [Α-Ωα-ω]+ and Mr\. [一-龥]+ spoke\.", c) and "Παπ" not in c and "王小明" not in c
+
+
+def test_phone_layouts(spark):
+    """Made-up numbers: each keeps its layout and country code, also when written as dialled within the country."""
+    pairs = [("+44 20 7946 0958", "020 7946 0958"), ("+49 30 1234567", "030 1234567"), ("+33 1 23 45 67 89", "01 23 45 67 89"), ("+34 912 345 678", "+34912345678")]
+    for (far, near), text in zip(pairs, replaced(spark, [f"{a} or {b} on 01.02.2024" for a, b in pairs])):
+        new_far, new_near = re.fullmatch(r"(.+) or (.+) on 01\.02\.2024", text).groups()
+        layout = lambda x: re.sub(r"\d", "9", x)
+        assert new_far != far and new_near != near and (layout(new_far), layout(new_near)) == (layout(far), layout(near))
+        assert new_far[:3] == far[:3] and re.sub(r"\D", "", new_far)[2:] == re.sub(r"^\+34|^0|\D", "", new_near)
+
+
 def test_distinct_entities_stay_distinct(spark, monkeypatch):
     """With hardly any choice of surrogates, the check still gives each address its own."""
     narrow = lambda e, key, attempt: F.concat(F.lit("10.0.0."), (F.pmod(F.xxhash64(F.lit(key), attempt, e), F.lit(90)) + 1).cast("string"))
