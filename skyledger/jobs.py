@@ -83,7 +83,7 @@ def monthly_series_nested_job(spark, tables_dir, flt: Filter = ALL):
 
 
 def series_json_job(spark, tables_dir, flt: Filter = ALL, aggregation: str = "daily"):
-    return series.series_document(series.nest_series(series.series_points(_joined(spark, tables_dir, flt), aggregation)))
+    return series.series_documents(series.nest_series(series.series_points(_joined(spark, tables_dir, flt), aggregation)))
 
 
 def series_totals_job(spark, tables_dir, flt: Filter = ALL, aggregation: str = "daily"):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from .star import STAR_JOIN_SQL
 
 SERIES_COLUMNS = ["city", "country", "variable", "variable_name", "unit", "date", "value"]
+DOCUMENT_CHARS = 32 << 20
 
 
 def series_points(joined: DataFrame, aggregation: str = "daily") -> DataFrame:
@@ -91,12 +92,13 @@ def nest_series_by_country(series_rows: DataFrame) -> DataFrame:
     return _nest(series_rows, ["city", "country", "variable"], by_country=True)
 
 
-def series_document(nested: DataFrame) -> DataFrame:
-    """One row holding {"series": [...]} for the nested series, in their order.
+def series_documents(nested: DataFrame) -> DataFrame:
+    """Rows holding {"series": [...]} for the nested series, in their order.
 
-    Each series is encoded to JSON on the executors; only the final join of
-    the encoded series into one document happens in one task, which is the
-    response the series endpoint returns for one dashboard filter.
+    Up to DOCUMENT_CHARS there is one document, the response the series
+    endpoint returns for a dashboard filter. More series are dealt out by
+    range to as many documents of about that size as it takes, so no task
+    holds more, however large the fact is.
     """
     encoded = nested.select(
         "city",
@@ -119,10 +121,15 @@ def series_document(nested: DataFrame) -> DataFrame:
             {"ignoreNullFields": "false"},
         ).alias("item"),
     )
-    doc = encoded.agg(
+    size = encoded.agg(F.sum(F.length("item"))).first()[0] or 0
+    groups = encoded.groupBy()
+    if size > DOCUMENT_CHARS:
+        dealt = encoded.repartitionByRange(-(-size // DOCUMENT_CHARS), "city", "variable", "country")
+        groups = dealt.groupBy(F.spark_partition_id().alias("part"))
+    docs = groups.agg(
         F.sort_array(F.collect_list(F.struct("city", "variable", "country", "item"))).alias("items")
     )
-    return doc.select(
+    return (docs.orderBy("part") if size > DOCUMENT_CHARS else docs).select(
         F.concat(
             F.lit('{"series":['),
             F.coalesce(F.array_join(F.transform("items", lambda s: s["item"]), ","), F.lit("")),

@@ -11,6 +11,7 @@ import pytest
 import brute
 from helpers import norm
 from skyledger import jobs
+from skyledger.operators import series
 
 
 def expected_upsert(tables_dir):
@@ -81,6 +82,13 @@ def test_series_json_matches_nested_series(spark, tables_dir):
         assert [(p["date"], p["value"]) for p in item["data"]] == [(p.date.isoformat(), p.value) for p in row.data]
 
 
+def test_a_large_series_result_is_split_into_documents(spark, tables_dir, monkeypatch):
+    whole = json.loads(jobs.series_json_job(spark, tables_dir).first()["document"])["series"]
+    monkeypatch.setattr(series, "DOCUMENT_CHARS", len(json.dumps(whole)) // 5)
+    parts = [json.loads(r["document"])["series"] for r in jobs.series_json_job(spark, tables_dir).collect()]
+    assert len(parts) > 2 and [item for part in parts for item in part] == whole
+
+
 def test_quartiles_within_one_percent_of_rank(spark, tables_dir):
     exact = collections.defaultdict(list)
     for r in jobs.star_join_job(spark, tables_dir).where("value IS NOT NULL").collect():
