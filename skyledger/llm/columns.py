@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], n_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about n_bytes, so that what a step holds beside its input stays small.
+
+    A longer row is a batch of its own.
+    """
+    for batch in batches:
+        rows = max(1, batch.num_rows * n_bytes // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def task_count(spark: SparkSession, n_bytes: int, per_task: int = 64 << 20) -> int:
     """Tasks for n_bytes of rows, so that what one task holds stays the same at any input size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // per_task))

@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import context_mixing, exact_dedup, line_cleaning, mixing, near_dedup, packing, repeated_spans, sharding, surrogates, token_files
+from . import byte_bpe, context_mixing, exact_dedup, line_cleaning, mixing, near_dedup, packing, repeated_spans, sharding, surrogates, token_alignment, token_files
 from .columns import read_documents
 
 SHARDS = 16
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # Whoever knows the key can tell whether a guess at an entity is right, so set SURROGATE_KEY for real data.
 SURROGATE_KEY = "surrogates"
 
@@ -81,3 +83,17 @@ def private_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = os.environ.get("SURROGATE_KEY", SURROGATE_KEY)
     replaced = surrogates.replace_personal_data(read_documents(spark, tables_dir, "doc_id", "text"), key)
     return replaced.select("row.doc_id", F.col("replaced").alias("text"), "n_entities")
+
+
+def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every text with the byte-level ranks and decode the ids again, with checksums of both."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    encoded = byte_bpe.encode_texts(read_documents(spark, tables_dir, "doc_id", "text"), ranks)
+    decoded = byte_bpe.decode_texts(encoded, ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary line up in each document."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_TOKENIZERS]
+    return token_alignment.score_pairs(read_documents(spark, tables_dir, "doc_id", "text"), *paths)
