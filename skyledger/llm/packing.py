@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import sums_before, written
+from .columns import small_batches, sums_before, written
 from .tokens import END_ID, encoder
 
 LENGTH = 4096
@@ -27,7 +27,7 @@ def token_table(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", te
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, at = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [x + end for x in encoder(tokenizer_path).encode(batch.column(1).to_pylist())]
             sizes = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
             starts = at + np.cumsum(sizes) - sizes

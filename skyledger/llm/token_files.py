@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.warehouse import shared_folder
-from .columns import filled, sums_before, task_count
+from .columns import filled, small_batches, sums_before, task_count
 from .packing import token_table
 from .tokens import END_ID, encoder
 
@@ -69,7 +69,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str) -> None:
             row = [task, at, sum(sizes), min(known, default=None), max(known, default=None), name, doc_ids, sizes, [0, *ends[:-1].tolist()], b"".join(frames)]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, BLOCK_TYPES)], BLOCK_NAMES)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder(tokenizer_path).encode(batch.column(1).to_pylist())):
                 doc_ids.append(doc_id)
                 sizes.append(len(ids) // 4 + 1)

@@ -14,7 +14,7 @@ from unicodedata import is_normalized
 import numpy as np
 
 END_ID = 2
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 GROUP = 300  # texts split at a time; their words take several times the texts' memory
 TRAILING = b".,;:!?#*$%&|<>)"
 LETTERS = frozenset(b"abcdefghijklmnopqrstuvwxyz")
@@ -41,7 +41,8 @@ class WordEncoder:
         # Lower case is the tokenizer's own first step; only A-Z is lowered here. Special tokens are
         # matched before that step, so texts that might hold one go to the tokenizer whole.
         split = [t if t and "<|" in t else (t or "").encode().lower().split() for t in texts]
-        self._learn({w for words in split if isinstance(words, list) for w in words} - self.known.keys())
+        known = self.known
+        self._learn({w for words in split if isinstance(words, list) for w in words if w not in known})
         ids = [b"".join(map(self.known.__getitem__, words)) if isinstance(words, list) else self._whole([words])[0] for words in split]
         if len(self.known) > REMEMBERED:
             self.known.clear()
@@ -53,7 +54,7 @@ class WordEncoder:
     def _learn(self, new: set[bytes]) -> None:
         """Letters and the signs behind them are never one token, so "word." is looked up as "word" and "."."""
         parts = {w: (w[: len(stem)], w[len(stem) :]) for w in new if (stem := w.rstrip(TRAILING)) and stem != w and stem[-1] in LETTERS}
-        single = {p for pair in parts.values() for p in pair} - self.known.keys() | (new - parts.keys())
+        single = {p for pair in parts.values() for p in pair if p not in self.known} | {w for w in new if w not in parts}
         mixed = []
         for w in single:
             if (text := w.decode()).isalpha() and text == text.lower() and is_normalized("NFC", text):
