@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame. All but the last return the columns
 of documents, so stages can be left out or put elsewhere. `run` writes each stage's result and reads it
 back for the next one.
+
+Null texts count as empty, and quality rules reject them. Repeated rows are exact copies, of which one stays.
+Rows without an id are judged by their text alone. Other columns pass through whatever their names, and an
+empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -15,9 +19,9 @@ from skyledger.llm import columns, exact_dedup, jobs, line_cleaning, mixing, nea
 
 def clean(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take failing lines out of each text, and reject documents that are bad or lose too much."""
-    judged = line_cleaning.clean_lines(docs).where("kept").select("row.*", F.col("cleaned").alias("__cleaned"))
-    changed = {"text": F.col("__cleaned"), "n_chars": F.length("__cleaned").cast("long")}
-    return judged.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    judged = line_cleaning.clean_lines(docs).where("kept")
+    changed = {"text": F.col("cleaned"), "n_chars": F.length("cleaned").cast("long")}
+    return judged.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
