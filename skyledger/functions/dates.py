@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ def month_key(date_id: Column) -> Column:
     return (date_id / 100).cast("int")
 
 
-
 def date_literal_key(day: dt.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
@@ -32,4 +32,6 @@ def as_date(value: str | dt.date | None) -> dt.date | None:
     """Accepts a date or an ISO yyyy-MM-dd string; raises ValueError otherwise."""
     if value is None or isinstance(value, dt.date):
         return value
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2}", value, re.ASCII):
+        raise ValueError(f"not a yyyy-MM-dd date: {value!r}")
     return dt.date.fromisoformat(value)

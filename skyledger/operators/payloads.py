@@ -170,6 +170,19 @@ def assess_payloads(
     )
 
 
+def days_within(assessed: DataFrame, codes: Sequence[str], first: dt.date, last: dt.date) -> DataFrame:
+    """Verdicts in which only the values dated first to last count."""
+    days = F.filter("days", lambda d: d["time"].between(F.lit(first), F.lit(last)))
+    within = assessed.withColumn("days", days)
+    n_values = F.aggregate("days", F.lit(0), lambda n, d: n + sum((d[array_column(i)].isNotNull().cast("int") for i in range(len(codes))), F.lit(0)))
+    return within.withColumns(
+        {
+            "collected": F.when(F.col("loaded"), F.size("days") * F.lit(len(codes))).otherwise(0).cast("long"),
+            "upserted": F.when(F.col("loaded"), n_values).otherwise(0).cast("long"),
+        }
+    )
+
+
 def judged_by_list(assessed: DataFrame) -> DataFrame:
     """Verdicts with locations judged against the location list only.
 

@@ -28,7 +28,7 @@ from ..functions.joins import dimension
 from ..functions.partitions import spread
 from ..operators import dimensions, merge
 from ..operators import payloads as pl
-from ..sources.locations import NoMatchingLocation, latest_entries, select_locations
+from ..sources.locations import NoMatchingLocation, check_locations, latest_entries, select_locations
 from ..sources.payloads import catalog_codes, parse_bodies
 from ..sources.warehouse import FACT, Warehouse, write_by_month
 from ..sources.tables import Tables
@@ -57,8 +57,9 @@ def open_warehouse(
     """A fresh warehouse in the shared folder holding stored tables of tables_dir."""
     wh = Warehouse.fresh(spark, name)
     src = Tables(spark, tables_dir)
-    for table in tables:
-        wh.create_if_missing(table, getattr(src, table))
+    with wh.changes():
+        for table in tables:
+            wh.create_if_missing(table, getattr(src, table))
     return wh
 
 
@@ -133,7 +134,7 @@ def merge_candidates(wh: Warehouse, cands: DataFrame, stage_name: str = "best")
         return wh.spark.createDataFrame([], "location_id long, date_id int, variable_id long, month_id int, value double, loaded_at timestamp, outcome string")
     stored = wh.fact().where(F.col("month_id").isin(months))
     merged = merge.merge_with_stored(best, stored)
-    return wh.replace_fact_months(merged, stage_name + "_merged")
+    return wh.replace_fact_months(merged)
 
 
 def load(
@@ -149,23 +150,25 @@ def load(
 
     cities: optional case-insensitive city filter on list entries and
     payloads (no match at all raises NoMatchingLocation).
-    value_window: keep only candidates dated inside it (the refresh window).
+    value_window: only values dated inside it count (the refresh window).
+    All tables change together at the end, with a row of load_runs; a load
+    that fails changes none. An invalid list entry is refused before any work.
     """
+    check_locations(entries)
+    chosen = select_locations(entries, cities)
     codes = catalog_codes(catalog)
-    chosen = select_locations(entries, cities)  # fails before anything is written
-    variable_ids = seed_variable_dimension(wh, catalog)
-    upsert_location_dimension(wh, chosen, now)
-    if cities:  # the chosen (city, country) keys, so a namesake elsewhere stays out
-        payloads = payloads.join(chosen.select("city", "country"), ["city", "country"], "left_semi")
-
-    assessed = assess(wh, payloads, codes, variable_ids, wh.read("dim_location").select("city", "country", "location_id"))
-    quarantine(wh, assessed)
-
-    cands = pl.candidates(assessed, codes, variable_ids)
-    if value_window is not None:
-        cands = cands.where(F.col("date").between(F.lit(value_window[0]), F.lit(value_window[1])))
-    merged = merge_candidates(wh, cands)
-    summary = pl.ingestion_stats(pl.payload_status(assessed), chosen)
+    with wh.changes():
+        variable_ids = seed_variable_dimension(wh, catalog)
+        upsert_location_dimension(wh, chosen, now)
+        if cities:  # the chosen (city, country) keys, so a namesake elsewhere stays out
+            payloads = payloads.join(chosen.select("city", "country"), ["city", "country"], "left_semi")
+
+        assessed = assess(wh, payloads, codes, variable_ids, wh.read("dim_location").select("city", "country", "location_id"))
+        quarantine(wh, assessed)
+        if value_window is not None:
+            assessed = pl.days_within(assessed, codes, *value_window)
+        merged = merge_candidates(wh, pl.candidates(assessed, codes, variable_ids))
+        summary = wh.append("load_runs", pl.ingestion_stats(pl.payload_status(assessed), chosen))
     return LoadResult(summary=summary, assessed=assessed, merged=merged)
 
 
@@ -194,7 +197,10 @@ def run_ingestion(wh: Warehouse, tables: Tables, cities: Sequence[str] | None =
 
 
 def in_fetch_day(day: dt.date) -> Column:
-    return utc_day(F.col("fetched_at")) == F.lit(day)
+    """Fetched on a UTC calendar day, as two bounds that reach the scan."""
+    start = int(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc).timestamp())
+    at = F.col("fetched_at")
+    return (at >= F.timestamp_seconds(F.lit(start))) & (at < F.timestamp_seconds(F.lit(start + 86400)))
 
 
 def refresh_lookback(
@@ -264,9 +270,9 @@ def rebuild_facts(wh: Warehouse, tables: Tables) -> DataFrame:
     """Rebuild the fact from every landed payload, ignoring the stored fact.
 
     Locations resolve against the listed keys. The natural-key result is
-    written in full, partitioned by month_id, to the run's staging folder;
-    only then is the live fact replaced (by the same rows with their ids,
-    after the dimensions are brought up to date).
+    written in full, partitioned by month_id, to the run's staging folder.
+    The dimensions and the fact (the same rows with their ids) then change
+    together, so a failure leaves the old ones.
     """
     catalog, entries = tables.variable_catalog, tables.location_list
     codes = catalog_codes(catalog)
@@ -281,12 +287,13 @@ def rebuild_facts(wh: Warehouse, tables: Tables) -> DataFrame:
     write_by_month(rebuilt, path, "overwrite", ["month_id", "city", "country", "variable_code", "date"])
     staged = wh.spark.read.parquet(path)
 
-    variable_ids = seed_variable_dimension(wh, catalog)
-    upsert_location_dimension(wh, entries)
-    locations = dimension(wh.read("dim_location").select("location_id", "city", "country"))
-    vids = wh.spark.createDataFrame(list(variable_ids.items()), "variable_code string, variable_id long")
-    with_ids = staged.join(locations, ["city", "country"]).join(F.broadcast(vids), "variable_code")
-    wh.replace_fact(with_ids.select("location_id", "date_id", "variable_id", "value", "loaded_at", "month_id"))
+    with wh.changes():
+        variable_ids = seed_variable_dimension(wh, catalog)
+        upsert_location_dimension(wh, entries)
+        locations = wh.read("dim_location").select("location_id", "city", "country")
+        vids = wh.spark.createDataFrame(list(variable_ids.items()), "variable_code string, variable_id long")
+        with_ids = staged.join(locations, ["city", "country"]).join(F.broadcast(vids), "variable_code")
+        wh.replace_fact(with_ids.select("location_id", "date_id", "variable_id", "value", "loaded_at", "month_id"))
     return staged.select(*merge.NATURAL_KEY, "date_id", "month_id", "value", "loaded_at")
 
 

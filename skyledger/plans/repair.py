@@ -23,5 +23,5 @@ def dedupe_facts(wh: Warehouse) -> DataFrame:
     if months:
         damaged = fact.where(F.col("month_id").isin(months))
         repaired = latest_per_key(damaged).withColumn("month_id", (F.col("date_id") / 100).cast("int"))
-        wh.replace_fact_months(repaired, "deduped")
+        wh.replace_fact_months(repaired)
     return wh.fact().select(*FACT_COLUMNS)

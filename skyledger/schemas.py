@@ -130,6 +130,23 @@ STREAM_STATUS = _schema(
     ("n_values", LongType(), False),
 )
 
+# What each load did: one row per run.
+LOAD_RUNS = _schema(
+    ("locations", LongType(), True),
+    ("measurements_collected", LongType(), True),
+    ("measurements_upserted", LongType(), True),
+    ("failed_locations", ArrayType(StringType()), True),
+)
+
+# Monthly means of the fact, kept current by the stream.
+MONTHLY_MEANS = _schema(
+    ("location_id", LongType(), True),
+    ("variable_id", LongType(), True),
+    ("month_id", IntegerType(), True),
+    ("value", DoubleType(), True),
+    ("n_days", LongType(), True),
+)
+
 # Keys written by each micro-batch of the stream, partitioned by batch_id.
 STREAM_TOUCHED = _schema(
     ("location_id", LongType(), True),

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
 from ..functions.filters import any_of, city_matches
+from ..schemas import LOCATION_LIST
 
 LOCATION_COLUMNS = ["entry_id", "city", "country", "latitude", "longitude", "timezone", "listed_at"]
 REQUIRED_FIELDS = ["city", "country", "latitude", "longitude", "timezone"]
@@ -27,19 +28,34 @@ class NoMatchingLocation(ValueError):
     """A city filter matched no listed location."""
 
 
-def read_locations(location_list: DataFrame) -> DataFrame:
-    """Every entry in entry_id order, after checking all five fields are filled.
+def check_locations(location_list: DataFrame) -> None:
+    """Refuse a list with an entry that lacks one of the five fields.
 
-    One invalid entry fails the whole read, as the list is validated as one
+    One invalid entry fails the whole list, as it is validated as one
     document; the error names the first offending entry_id. The check is one
-    distributed aggregate that returns a single value.
+    distributed aggregate that returns a single row.
     """
-    entries = location_list.select(*LOCATION_COLUMNS)
     invalid = any_of([F.col(c).isNull() for c in REQUIRED_FIELDS])
-    first_bad = entries.where(invalid).agg(F.min("entry_id").alias("e")).first()["e"]
-    if first_bad is not None:
-        raise LocationListError(first_bad)
-    return entries.orderBy("entry_id")
+    bad = location_list.where(invalid).agg(F.count("*").alias("n"), F.min("entry_id").alias("first")).first()
+    if bad["n"]:
+        raise LocationListError(bad["first"])
+
+
+def read_locations(location_list: DataFrame) -> DataFrame:
+    """Every entry in entry_id order, after checking that all are valid."""
+    check_locations(location_list)
+    return location_list.select(*LOCATION_COLUMNS).orderBy("entry_id")
+
+
+def read_location_file(spark: SparkSession, path: str, one_document: bool = True) -> DataFrame:
+    """The entries of JSON location files: one array of objects per file, or else one object per line.
+
+    A field of the wrong type is read as missing, which check_locations refuses.
+    Entries without entry_id are numbered in file order.
+    """
+    opts = {"multiLine": str(one_document), "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    entries = spark.read.schema(LOCATION_LIST).options(**opts).json(path)
+    return entries.withColumn("entry_id", F.coalesce("entry_id", F.monotonically_increasing_id())).select(*LOCATION_COLUMNS)
 
 
 def select_locations(entries: DataFrame, cities: Sequence[str] | None) -> DataFrame:

@@ -47,10 +47,14 @@ def _body_schema(codes: Sequence[str], value_type: str, time_type: str) -> str:
     arrays = ", ".join(
         f"`{c.replace('`', '``')}`: array<{time_type if c == 'time' else value_type}>" for c in ["time", *codes]
     )
-    return (
-        "struct<latitude: double, longitude: double, timezone: string, "
-        f"daily: struct<{arrays}>, {CORRUPT}: string>"
-    )
+    # As a variant, a time zone still tells whether it was a string or a number.
+    body = f"struct<latitude: double, longitude: double, timezone: variant, daily: struct<{arrays}>>"
+    return f"struct<bodies: array<{body}>, {CORRUPT}: string>"
+
+
+def _read(schema: str, opts: dict[str, str]) -> Column:
+    """The body as the only element of an array, so that anything behind the first object shows."""
+    return F.from_json(F.concat(F.lit('{"bodies":['), F.col("body"), F.lit("]}")), schema, opts)
 
 
 def _exists(arr: Column, pred) -> Column:
@@ -74,17 +78,17 @@ def parse_bodies(payloads: DataFrame, codes: Sequence[str]) -> DataFrame:
     converted, anything else rejects the payload.
     """
     opts = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-    # The reader stops at the end of the object, so text behind it is looked for here.
-    closed = F.right(F.col("body"), F.lit(64)).rlike(r"\}\s*$")
     # An explicit date pattern turns off the lenient fallback that would
     # read "2024-01" as a date; a time that does not match makes the record
     # corrupt, so the payload takes the checked text path below.
-    typed = F.from_json(F.col("body"), _body_schema(codes, "double", "date"), {**opts, "dateFormat": "yyyy-MM-dd"})
+    typed = _read(_body_schema(codes, "double", "date"), {**opts, "dateFormat": "yyyy-MM-dd"})
     keep = [c for c in payloads.columns if c != "body"]
-    first = payloads.select(*keep, "body", typed.alias("t"), F.coalesce(closed, F.lit(False)).alias("_closed"))
-    exact = F.col("t")[CORRUPT].isNull() & F.col("_closed")
-    loose = F.when(~exact & F.col("body").isNotNull(), F.from_json(F.col("body"), _body_schema(codes, "string", "string"), opts))
-    both = first.select(*keep, F.col("body").isNull().alias("_no_body"), exact.alias("_exact"), "_closed", "t", loose.alias("s"))
+    first = payloads.select(*keep, "body", typed.alias("t"))
+    exact = F.col("t")[CORRUPT].isNull() & (F.size("t.bodies") == 1)
+    loose = F.when(~exact & F.col("body").isNotNull(), _read(_body_schema(codes, "string", "string"), opts))
+    read = first.select(*keep, F.col("body").isNull().alias("_no_body"), exact.alias("_exact"), "t", loose.alias("s"))
+    broken = ~F.col("_exact") & (F.col("s")[CORRUPT].isNotNull() | (F.size("s.bodies") != 1))
+    both = read.select(*keep, "_no_body", "_exact", broken.alias("_broken"), F.get("t.bodies", F.lit(0)).alias("t"), F.get("s.bodies", F.lit(0)).alias("s"))
 
     is_exact = F.col("_exact")
 
@@ -104,14 +108,14 @@ def parse_bodies(payloads: DataFrame, codes: Sequence[str]) -> DataFrame:
             lambda t: t.isNull() | ~t.rlike(DATE_PATTERN) | F.try_to_date(t, "yyyy-MM-dd").isNull(),
         )
     )
-    corrupt = F.when(is_exact, F.lit(False)).otherwise(F.col("s")[CORRUPT].isNotNull() | ~F.col("_closed"))
+    zone = field("timezone")
     checks = [
         (F.col("error").isNotNull(), F.concat(F.lit("fetch failed: "), F.col("error"))),
         (F.col("_no_body"), F.lit("no body")),
-        (corrupt, F.lit("malformed JSON or a field of the wrong type")),
+        (F.col("_broken"), F.lit("malformed JSON or a field of the wrong type")),
         (field("latitude").isNull(), F.lit("latitude missing")),
         (field("longitude").isNull(), F.lit("longitude missing")),
-        (field("timezone").isNull(), F.lit("timezone missing")),
+        (zone.isNull() | (F.schema_of_variant(zone) != "STRING"), F.lit("timezone missing or not a string")),
         (daily_missing, F.lit("daily missing")),
         (F.when(is_exact, time_t.isNull()).otherwise(time_s.isNull()), F.lit("time missing")),
     ]
@@ -136,7 +140,7 @@ def parse_bodies(payloads: DataFrame, codes: Sequence[str]) -> DataFrame:
         reason.alias("parse_reason"),
         F.when(ok, field("latitude")).alias("latitude"),
         F.when(ok, field("longitude")).alias("longitude"),
-        F.when(ok, field("timezone")).alias("timezone"),
+        F.when(ok, F.variant_get(zone, "$", "string")).alias("timezone"),
         F.when(
             ok,
             F.when(is_exact, time_t).otherwise(F.transform(time_s, lambda t: F.try_to_date(t, "yyyy-MM-dd"))),

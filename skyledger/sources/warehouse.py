@@ -1,22 +1,24 @@
-"""The Parquet star schema on disk: layout, creation, staged rewrites.
+"""The Parquet star schema on disk: layout, creation, safe rewrites.
 
 Layout under one root folder:
-  dim_location/, dim_variable/, dim_date/   dimension tables
-  fact_weather_daily/month_id=YYYYMM/       the fact, partitioned by month
-  quarantine/                               payloads that could not be loaded
+  <table>/v=<version>/...                   written once, never changed
+  fact_weather_daily/v=<version>/month_id=YYYYMM/
+  _tables/version=<n>/                      which folders make up each table since change n
   runs/<run id>/...                         staged outputs of a run
 
-Writers follow two rules. A table is created only when missing (mode
-"ignore"), never overwritten by creation. A rewrite is first written in full
-to the run's staging folder and only then copied over the live table: whole
-tables are replaced by an overwrite from the staged copy, and fact months by
-a dynamic partition overwrite, which replaces exactly the months present in
-the staged data and leaves every other month's files untouched.
+A table is the list of folders that the newest change names: one per month for the
+fact, and one per write for a table that rows were appended to. Writers only ever add
+folders. What a load writes becomes visible all at once, when its change is recorded
+by one small file at its end. So a load that fails at any point leaves every table
+as it was, and whoever reads a table keeps the version that they opened. Folders that no
+change names any more can be removed once nobody reads them. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +36,14 @@ WAREHOUSE_SCHEMAS = {
     "quarantine": schemas.QUARANTINE,
     "payload_status": schemas.STREAM_STATUS,
     "stream_touched": schemas.STREAM_TOUCHED,
+    "load_runs": schemas.LOAD_RUNS,
+    "payloads": schemas.PAYLOADS,
+    "monthly_means": schemas.MONTHLY_MEANS,
 }
 FACT_COLUMNS = [f.name for f in schemas.FACT_WEATHER_DAILY.fields]
+# A table with more folders than this is written anew by the next append.
+MAX_FOLDERS = 50
+CHANGES = "version long, table string, part string, path string"
 FACT_SORT = ["month_id", "variable_id", "location_id", "date_id"]
 
 
@@ -51,6 +59,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.version = 0
+        self.folders: dict[str, dict[str, str]] = {}  # by table and part, the folder that holds it
+        self._changing = False
+        self.refresh()
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> "Warehouse":
@@ -64,70 +76,123 @@ class Warehouse:
         """A new folder for each staged table, so that a later load never touches what an earlier one returned."""
         return f"{self.root}/runs/{uuid.uuid4().hex[:12]}/{name}"
 
-    # -- reading -------------------------------------------------------------
+    # -- changes -------------------------------------------------------------
 
-    def _reader(self, table: str):
-        schema = WAREHOUSE_SCHEMAS.get(table)
-        return self.spark.read if schema is None else self.spark.read.schema(schema)
+    def refresh(self) -> None:
+        """Take up what other sessions have changed. The list has a row per table and per fact month."""
+        try:
+            changes = self.spark.read.schema(CHANGES).parquet(self.path("_tables"))
+        except AnalysisException:  # no change yet
+            return
+        self.version = changes.agg(F.max("version").alias("v")).first()["v"] or 0
+        self.folders = {}
+        for r in changes.where(F.col("version") == self.version).collect():
+            parts = self.folders.setdefault(r["table"], {})
+            if r["path"] is not None:
+                parts[r["part"]] = r["path"]
+
+    @contextmanager
+    def changes(self) -> Iterator[None]:
+        """Whatever is written inside becomes visible to others together at the end, or not at all."""
+        if self._changing:  # part of a larger change
+            yield
+            return
+        self.refresh()
+        before = {table: dict(parts) for table, parts in self.folders.items()}
+        self._changing = True
+        try:
+            yield
+            if self.folders != before:
+                self._publish()
+        except BaseException:
+            self.folders = before
+            raise
+        finally:
+            self._changing = False
+
+    def _publish(self) -> None:
+        rows = [(self.version + 1, table, part, path) for table, parts in self.folders.items() for part, path in (parts or {None: None}).items()]
+        self.spark.createDataFrame(rows, CHANGES).coalesce(1).write.mode("append").partitionBy("version").parquet(self.path("_tables"))
+        self.version += 1
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        folder = f"{table}/v=n{uuid.uuid4().hex[:12]}"
+        if table == FACT:
+            write_by_month(rows, self.path(folder), "error", FACT_SORT)
+        else:
+            rows.write.parquet(self.path(folder))
+        return folder
+
+    def _months(self, folder: str) -> dict[str, str]:
+        """The fact months in a folder, at most one per calendar month."""
+        months = self.spark.read.schema(WAREHOUSE_SCHEMAS[FACT]).parquet(self.path(folder)).select("month_id").distinct().collect()
+        return {str(r["month_id"]): f"{folder}/month_id={r['month_id']}" for r in months}
+
+    # -- reading -------------------------------------------------------------
 
     def exists(self, table: str) -> bool:
-        try:
-            self._reader(table).parquet(self.path(table)).schema
-            return True
-        except AnalysisException:
-            return False
+        return table in self.folders
 
     def read(self, table: str) -> DataFrame:
-        """Read a table with its declared schema (an empty table has no files)."""
-        return self._reader(table).parquet(self.path(table))
+        """A table as it is now, with its declared schema. Later changes do not alter what was read."""
+        schema = WAREHOUSE_SCHEMAS[table]
+        paths = [self.path(folder) for folder in self.folders[table].values()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*paths).select(*schema.names)
 
     def fact(self) -> DataFrame:
         return self.read(FACT)
 
-    # -- creating ------------------------------------------------------------
+    # -- writing -------------------------------------------------------------
 
     def create_if_missing(self, table: str, rows: DataFrame | None = None) -> None:
         """Write `rows` (or an empty table) as `table` unless it exists."""
-        schema = schemas.STAR_TABLES.get(table)
-        if rows is None:
-            rows = self.spark.createDataFrame([], schema)
-        if table == FACT:
-            write_fact(rows, self.path(table), mode="ignore")
-        else:
-            rows.write.mode("ignore").parquet(self.path(table))
-
-    # -- rewriting -----------------------------------------------------------
+        with self.changes():
+            if table in self.folders:
+                return
+            self.folders[table] = {}
+            if rows is not None:
+                self.replace_fact(rows) if table == FACT else self.replace_table(table, rows)
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Stage the full new table, then overwrite the live one from it."""
-        staged = self.staging(table)
-        rows.write.mode("overwrite").parquet(staged)
-        self.spark.read.parquet(staged).write.mode("overwrite").parquet(self.path(table))
-
-    def append(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.path(table))
+        """The table holds exactly these rows from now on; they may come from the table itself."""
+        with self.changes():
+            self.folders[table] = {"all": self._write(table, rows)}
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table, which is made if missing; returns them as written."""
+        with self.changes():
+            parts = self.folders.setdefault(table, {})
+            folder = self._write(table, rows)
+            parts[folder] = folder
+            if len(parts) > MAX_FOLDERS:
+                self.replace_table(table, self.read(table))
+        return self.spark.read.schema(rows.schema).parquet(self.path(folder))
 
     def replace_fact(self, rows: DataFrame) -> None:
-        """Overwrite the live fact with `rows`.
+        """The fact holds exactly these rows from now on."""
+        with self.changes():
+            self.folders[FACT] = self._months(self._write(FACT, with_month(rows).select(*FACT_COLUMNS, "month_id")))
 
-        `rows` must come from a complete staged table, so a failure while
-        computing the new fact leaves the old one as it was.
+    def replace_fact_months(self, rows: DataFrame) -> DataFrame:
+        """Replace exactly the months present in `rows`; return the rows as written.
+
+        `rows` must hold the complete new content of each month it covers. Columns that
+        the fact does not have are written along, for whoever asks what the change did.
         """
-        write_fact(rows, self.path(FACT), mode="overwrite")
+        with self.changes():
+            folder = self._write(FACT, with_month(rows))
+            self.folders[FACT] = self.folders.get(FACT, {}) | self._months(folder)
+        return self.spark.read.schema(with_month(rows).schema).parquet(self.path(folder))
 
-    def replace_fact_months(self, rows: DataFrame, stage_name: str = "fact_months") -> DataFrame:
-        """Replace exactly the months present in `rows`; return the staged rows.
 
-        `rows` must hold the complete new content of each month it covers.
-        """
-        staged = self.staging(stage_name)
-        rows.write.mode("overwrite").parquet(staged)
-        staged_df = self.spark.read.parquet(staged)
-        write_fact(staged_df.select(*FACT_COLUMNS, "month_id"), self.path(FACT), mode="overwrite", dynamic=True)
-        return staged_df
+def with_month(rows: DataFrame) -> DataFrame:
+    """Fact rows with the month that they are stored under."""
+    return rows if "month_id" in rows.columns else rows.withColumn("month_id", (F.col("date_id") / 100).cast("int"))
 
 
-def write_by_month(rows: DataFrame, path: str, mode: str, order: list[str], dynamic: bool = False) -> None:
+def write_by_month(rows: DataFrame, path: str, mode: str, order: list[str]) -> None:
     """Write rows partitioned by month_id, range-partitioned on `order`.
 
     `order` starts with month_id. A large month spreads over several tasks
@@ -136,15 +201,7 @@ def write_by_month(rows: DataFrame, path: str, mode: str, order: list[str], dyna
     """
     n = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    months = "dynamic" if dynamic else "static"
-    out.write.mode(mode).partitionBy("month_id").option("partitionOverwriteMode", months).parquet(path)
-
-
-def write_fact(rows: DataFrame, path: str, mode: str, dynamic: bool = False) -> None:
-    """Write fact rows by month, sorted on (variable_id, location_id, date_id)."""
-    if "month_id" not in rows.columns:
-        rows = rows.withColumn("month_id", (F.col("date_id") / 100).cast("int"))
-    write_by_month(rows.select(*FACT_COLUMNS, "month_id"), path, mode, FACT_SORT, dynamic)
+    out.write.mode(mode).partitionBy("month_id").parquet(path)
 
 
 def init_warehouse(wh: Warehouse) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from skyledger.sources.warehouse import FACT, Warehouse
+from skyledger.sources.warehouse import Warehouse
 
 LOADED = datetime(2024, 5, 1)
 
@@ -24,7 +24,7 @@ def test_rows_of_a_first_load_stay_readable_after_a_second(spark):
     second = wh.replace_fact_months(facts(spark, (20240205, 3.0)))
     assert values(first) == {20240105: 1.0, 20240205: 2.0}
     assert values(second) == {20240205: 3.0}
-    assert values(spark.read.parquet(wh.path(FACT))) == {20240105: 1.0, 20240205: 3.0}
+    assert values(wh.fact()) == {20240105: 1.0, 20240205: 3.0}
 
 
 def test_a_rebuild_leaves_no_old_month_whatever_the_session_says(spark):
@@ -37,4 +37,4 @@ def test_a_rebuild_leaves_no_old_month_whatever_the_session_says(spark):
         wh.replace_fact(facts(spark, (20240205, 2.0)))
     finally:
         spark.conf.set(name, before)
-    assert values(spark.read.parquet(wh.path(FACT))) == {20240205: 2.0}
+    assert values(wh.fact()) == {20240205: 2.0}
