@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .functions.dates import utc_day
 from .functions.partitions import spread
-from .operators import catalog, kpis, quality, series, stats
+from .operators import catalog, kpis, quality, retries, revisions, series, stats
 from .operators import dimensions, merge
 from .operators import payloads as pl
 from .operators.star import Filter, star_join
@@ -28,7 +28,7 @@ from .plans import ingest
 from .settings import DEFAULT_LOOKBACK_DAYS
 from .sources import locations as loc
 from .sources.payloads import catalog_codes, distinct_payloads, parse_bodies, parsed_view
-from .sources.tables import Tables
+from .sources.tables import Tables, read_table
 from .sources.warehouse import Warehouse, stage
 
 ALL = Filter()
@@ -86,6 +86,16 @@ def series_json_job(spark, tables_dir, flt: Filter = ALL, aggregation: str = "da
     return series.series_documents(series.nest_series(series.series_points(_joined(spark, tables_dir, flt), aggregation)))
 
 
+def year_over_year_job(spark, tables_dir, flt: Filter = ALL):
+    return series.year_over_year(_joined(spark, tables_dir, flt))
+
+
+def wide_daily_job(spark, tables_dir):
+    """Write the flat table and return it."""
+    codes = catalog_codes(Tables(spark, tables_dir).variable_catalog)
+    return stage(series.wide_daily(_joined(spark, tables_dir), codes), "wide_daily")
+
+
 def series_totals_job(spark, tables_dir, flt: Filter = ALL, aggregation: str = "daily"):
     return series.series_totals(series.series_points(_joined(spark, tables_dir, flt), aggregation))
 
@@ -286,6 +296,18 @@ def revised_keys_job(spark, tables_dir):
     return merge.revised_keys(pl.candidates(assessed, codes))
 
 
+def late_revisions_job(spark, tables_dir):
+    """Revisions that arrived after a newer state of their measurement."""
+    assessed, codes, vids = _assessed(spark, tables_dir, with_ids=True)
+    return revisions.late_revisions(pl.candidates(assessed, codes, vids), Tables(spark, tables_dir).fact_weather_daily)
+
+
+def plan_retries_job(spark, tables_dir):
+    """Requests for exactly the days that failed and that no other payload delivered."""
+    assessed, codes, _ = _assessed(spark, tables_dir, distinct=False)
+    return retries.plan_retries(assessed, Tables(spark, tables_dir).location_list, codes)
+
+
 # -- loads and repairs that write a warehouse ------------------------------------
 
 
@@ -313,6 +335,19 @@ def init_warehouse_job(spark, tables_dir):
     return init_warehouse(wh)
 
 
+def calendar_dimension_job(spark, tables_dir):
+    """Complete the stored calendar and name what is wrong in it."""
+    wh = Warehouse.fresh(spark)
+    wh.create_if_missing("dim_date", read_table(spark, tables_dir, "stored_calendar"))
+    calendar = ingest.complete_calendar(wh)
+    return calendar.withColumn("date_id", F.col("date_id").cast("long"))
+
+
+def load_throughput_job(spark, tables_dir):
+    """Measurements merged per second by a refresh of the busiest fetch day."""
+    return ingest.load_throughput(ingest.open_warehouse(spark, tables_dir), Tables(spark, tables_dir))
+
+
 def dedupe_facts_job(spark, tables_dir):
     from .plans.repair import dedupe_facts
 

@@ -7,7 +7,9 @@ day per namesake location), so collecting them into one array is bounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .star import STAR_JOIN_SQL
@@ -65,6 +67,29 @@ def _monthly_points(joined: DataFrame) -> DataFrame:
     )
 
 
+def year_over_year(joined: DataFrame) -> DataFrame:
+    """Each monthly mean beside that of the same month one year earlier, with the difference.
+
+    previous_value is null if that month has no row. The year before is looked up in a window
+    over the months of one series, which the calendar bounds.
+    """
+    month = F.year("date") * 12 + F.month("date")
+    year_before = Window.partitionBy("city", "country", "variable").orderBy(month).rangeBetween(-12, -12)
+    compared = _monthly_points(joined).withColumn("previous_value", F.max("value").over(year_before))
+    return compared.select("city", "country", "variable", "unit", "date", "value", "previous_value", (F.col("value") - F.col("previous_value")).alias("change"))
+
+
+def wide_daily(joined: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """One row per location and day with a column for each code, null where there is no value.
+
+    Of repeated measurements the latest loaded counts, then the greater value. One aggregate chooses
+    the winner of every cell, so the fact is shuffled once.
+    """
+    latest = F.struct("loaded_at", F.col("value").isNotNull().alias("filled"), "value")
+    cells = [F.max(F.when(F.col("variable_code") == code, latest))["value"].alias(code) for code in codes]
+    return joined.where(F.col("variable_code").isin(list(codes))).groupBy("location_id", "city", "country", "date").agg(*cells)
+
+
 def _nest(rows: DataFrame, keys: list[str], by_country: bool) -> DataFrame:
     aggs = [
         F.sort_array(F.collect_list(F.struct("date", "value"))).alias("data"),
@@ -183,3 +208,13 @@ SERIES_TOTALS_SQL = f"""
 SELECT count(*) AS n_series, coalesce(sum(len(data)), 0) AS n_points
 FROM ({NEST_SERIES_SQL}) n
 """
+
+
+YEAR_OVER_YEAR_SQL = f"""
+WITH months AS (
+  SELECT city, country, variable_code AS variable, unit, CAST(date_trunc('month', date) AS DATE) AS date, avg(value) AS value
+  FROM ({STAR_JOIN_SQL}) GROUP BY ALL)
+SELECT m.city, m.country, m.variable, m.unit, m.date, m.value, p.value AS previous_value, m.value - p.value AS change
+FROM months m LEFT JOIN months p
+  ON m.city = p.city AND m.country = p.country AND m.variable = p.variable AND m.date = p.date + INTERVAL 1 YEAR
+"""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,6 +28,7 @@ from ..functions.dates import as_date, date_key, month_key, utc_day
 from ..functions.joins import dimension
 from ..functions.partitions import spread
 from ..operators import dimensions, merge
+from ..operators.calendar import missing_calendar_days, wrong_attributes
 from ..operators import payloads as pl
 from ..sources.locations import NoMatchingLocation, check_locations, latest_entries, select_locations
 from ..sources.payloads import catalog_codes, parse_bodies
@@ -172,6 +174,18 @@ def load(
     return LoadResult(summary=summary, assessed=assessed, merged=merged)
 
 
+def complete_calendar(wh: Warehouse) -> DataFrame:
+    """Append the missing days of the calendar range to dim_date, and audit the rows that were there.
+
+    Returns every row with `inserted` and, in `wrong`, the names of stored columns that don't fit the
+    row's day. Stored rows stay as they are, and a second run adds nothing.
+    """
+    stored = wh.read("dim_date")
+    added = wh.append("dim_date", missing_calendar_days(stored))
+    audited = stored.select("*", F.lit(False).alias("inserted"), wrong_attributes().alias("wrong"))
+    return audited.unionByName(added.select("*", F.lit(True).alias("inserted"), F.lit([]).cast("array<string>").alias("wrong")))
+
+
 def touched_rows(wh: Warehouse, merged: DataFrame) -> DataFrame:
     """Keys that had a candidate, with their value after the merge, by name."""
     locations = dimension(wh.read("dim_location").select("location_id", "city", "country"))
@@ -223,6 +237,25 @@ def refresh_lookback(
     return touched_rows(wh, result.merged), result
 
 
+def load_throughput(wh: Warehouse, tables: Tables, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """How fast a refresh of the busiest fetch day merges: as_of, payloads, merged, seconds, merged_per_second.
+
+    The time runs from the first read until the merged fact is in place; the merged keys are counted after
+    it. No payloads give no row.
+    """
+    day = utc_day(F.col("fetched_at"))
+    per_day = tables.payloads.groupBy(day.alias("as_of")).agg(F.countDistinct("payload_id").alias("payloads"))
+    busiest = per_day.orderBy(F.desc("payloads"), F.desc("as_of")).first()
+    schema = "as_of date, payloads long, merged long, seconds double, merged_per_second double"
+    if busiest is None:
+        return wh.spark.createDataFrame([], schema)
+    began = time.perf_counter()
+    rows, _ = refresh_lookback(wh, tables, busiest["as_of"], lookback_days)
+    seconds = time.perf_counter() - began
+    merged = rows.count()
+    return wh.spark.createDataFrame([(busiest["as_of"], busiest["payloads"], merged, seconds, merged / seconds)], schema)
+
+
 def replay_daily_refreshes(
     wh: Warehouse,
     tables: Tables,

@@ -13,6 +13,7 @@ DECLARED = {
     "dim_location": schemas.DIM_LOCATION,
     "fact_weather_daily": schemas.FACT_WEATHER_DAILY,
     "payloads": schemas.PAYLOADS,
+    "stored_calendar": schemas.DIM_DATE,
 }
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import re
 
 from helpers import duck
@@ -103,6 +104,25 @@ def assess(payloads, codes, known_locations):
     return out
 
 
+def stored_values(con):
+    """(city, country, date, code) -> (value, loaded_at) of the latest stored row."""
+    stored = {}
+    rows = con.execute(
+        """
+        SELECT l.city, l.country, f.date_id, v.code, f.value, f.loaded_at
+        FROM fact_weather_daily f
+        JOIN dim_location l USING (location_id)
+        JOIN dim_variable v USING (variable_id)
+        """
+    ).fetchall()
+    for city, country, date_id, code, value, loaded_at in rows:
+        key = (city, country, dt.date(date_id // 10000, date_id // 100 % 100, date_id % 100), code)
+        rank = (loaded_at, value is not None, value if value is not None else -math.inf)
+        if key not in stored or rank > stored[key][0]:
+            stored[key] = (rank, value, loaded_at)
+    return {key: row[1:] for key, row in stored.items()}
+
+
 def best_values(assessed, codes, window=None):
     """(city, country, date, code) -> (order, value, fetched_at) of the best candidate."""
     best = {}

@@ -18,21 +18,7 @@ def expected_upsert(tables_dir):
     con, codes, payloads, listed, stored_locs = brute.load_inputs(tables_dir)
     known = listed | stored_locs
     best = brute.best_values(brute.assess(payloads, codes, known), codes)
-    stored = {}
-    rows = con.execute(
-        """
-        SELECT l.city, l.country, f.date_id, v.code, f.value, f.loaded_at
-        FROM fact_weather_daily f
-        JOIN dim_location l USING (location_id)
-        JOIN dim_variable v USING (variable_id)
-        """
-    ).fetchall()
-    for city, country, date_id, code, value, loaded_at in rows:
-        key = (city, country, f"{date_id // 10000:04d}-{date_id // 100 % 100:02d}-{date_id % 100:02d}", code)
-        loaded_at = loaded_at.replace(tzinfo=None) if loaded_at.tzinfo is None else loaded_at
-        rank = (loaded_at, value is not None, value if value is not None else -math.inf)
-        if key not in stored or rank > stored[key][0]:
-            stored[key] = (rank, value, loaded_at)
+    stored = {(city, country, day.isoformat(), code): (None, *row) for (city, country, day, code), row in brute.stored_values(con).items()}
     out, outcomes = {}, collections.Counter()
     for (city, country, day, code), (order, value, fetched_at) in best.items():
         key = (city, country, day.isoformat(), code)

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
+
+from builders import CODES, T0, TableSet, body
+from skyledger.plans import ingest
+from skyledger.sources.locations import LocationListError
+from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
 
 LOADED = datetime(2024, 5, 1)
@@ -38,3 +44,60 @@ def test_a_rebuild_leaves_no_old_month_whatever_the_session_says(spark):
     finally:
         spark.conf.set(name, before)
     assert values(wh.fact()) == {20240205: 2.0}
+
+
+def snapshot(wh):
+    """All tables as another session would read them."""
+    wh = Warehouse(wh.spark, wh.root)
+    return {table: sorted(map(str, wh.read(table).collect())) for table in wh.folders}
+
+
+@pytest.fixture
+def loadable(spark):
+    days = ["2024-01-01", "2024-01-02"]
+    return TableSet(spark).locations(("A", "X")).payloads((1, "A", "X", T0, body(days, {CODES[0]: [1.0, 2.0]}), None), (2, "B", "X", T0, None, "HTTP 500"))
+
+
+def test_a_load_that_fails_at_any_write_changes_no_table(spark, loadable, monkeypatch):
+    wh, tables = ingest.open_warehouse(spark, loadable.dir), Tables(spark, loadable.dir)
+    before, write, made = snapshot(wh), Warehouse._write, []
+
+    def failing(at):
+        def _write(self, table, rows):
+            folder = write(self, table, rows)
+            made.append(table)
+            if len(made) > at:
+                raise OSError("disk full")
+            return folder
+
+        return _write
+
+    for at in range(5):
+        made.clear()
+        monkeypatch.setattr(Warehouse, "_write", failing(at))
+        assert [r.exit_code for r in ingest.ingest_entry(wh, tables).collect()] == [1]
+        assert len(made) == at + 1 and snapshot(wh) == before
+    monkeypatch.setattr(Warehouse, "_write", write)
+    assert [r.exit_code for r in ingest.ingest_entry(wh, tables).collect()] == [3]
+    after = snapshot(wh)
+    assert len(after["fact_weather_daily"]) == 2 and len(after["quarantine"]) == len(after["load_runs"]) == 1
+
+
+def test_an_invalid_list_entry_stops_a_load_before_any_write(spark, loadable):
+    wh = ingest.open_warehouse(spark, loadable.dir)
+    before = snapshot(wh)
+    loadable.write("location_list", [(1, "A", "X", 1.0, 2.0, "UTC", T0), (2, "B", "X", None, 2.0, "UTC", T0)])
+    with pytest.raises(LocationListError, match="2"):
+        ingest.run_ingestion(wh, Tables(spark, loadable.dir))
+    assert snapshot(wh) == before
+
+
+def test_many_appends_are_merged_and_old_readers_keep_their_rows(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.warehouse.MAX_FOLDERS", 3)
+    wh = Warehouse.fresh(spark)
+    row = spark.createDataFrame([(1, "A", "X", T0, "fetch", None)], "payload_id long, city string, country string, fetched_at timestamp, stage string, reason string")
+    wh.append("quarantine", row)
+    early = wh.read("quarantine")
+    for _ in range(4):
+        wh.append("quarantine", row)
+    assert (early.count(), wh.read("quarantine").count(), len(wh.folders["quarantine"])) == (1, 5, 2)
