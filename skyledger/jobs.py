@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from .functions.dates import utc_day
 from .functions.partitions import spread
-from .operators import catalog, kpis, quality, retries, revisions, series, stats
+from .operators import catalog, climate, kpis, quality, retries, revisions, screening, series, stats
 from .operators import dimensions, merge
 from .operators import payloads as pl
 from .operators.star import Filter, star_join
+from .plans import corrections, ingest
 from .plans import dashboard as dash
-from .plans import ingest
 from .settings import DEFAULT_LOOKBACK_DAYS
 from .sources import locations as loc
 from .sources.payloads import catalog_codes, distinct_payloads, parse_bodies, parsed_view
@@ -96,6 +96,21 @@ def wide_daily_job(spark, tables_dir):
     return stage(series.wide_daily(_joined(spark, tables_dir), codes), "wide_daily")
 
 
+def climate_indices_job(spark, tables_dir):
+    """Yearly counts of frost, ice, summer and tropical days, heaviest rain and longest spells."""
+    return climate.climate_indices(_joined(spark, tables_dir, Filter(codes=[climate.LOWEST, climate.HIGHEST, climate.RAIN])))
+
+
+def daily_anomalies_job(spark, tables_dir):
+    """Each value's departure from what is normal for its location and time of year."""
+    return climate.daily_anomalies(_joined(spark, tables_dir), catalog_codes(Tables(spark, tables_dir).variable_catalog))
+
+
+def forecast_temperature_job(spark, tables_dir):
+    """The coming week's mean temperatures, and the latest known week's as a test."""
+    return climate.forecast_temperature(_joined(spark, tables_dir, Filter(codes=[climate.MEAN])))
+
+
 def series_totals_job(spark, tables_dir, flt: Filter = ALL, aggregation: str = "daily"):
     return series.series_totals(series.series_points(_joined(spark, tables_dir, flt), aggregation))
 
@@ -296,6 +311,18 @@ def revised_keys_job(spark, tables_dir):
     return merge.revised_keys(pl.candidates(assessed, codes))
 
 
+def screen_measurements_job(spark, tables_dir):
+    """Days with physically impossible values in landed payloads."""
+    assessed, codes, _ = _assessed(spark, tables_dir)
+    return screening.screen_measurements(assessed, codes)
+
+
+def measurement_history_job(spark, tables_dir):
+    """Write every value that each measurement has had, and return the table."""
+    assessed, codes, vids = _assessed(spark, tables_dir, with_ids=True)
+    return stage(revisions.measurement_history(pl.candidates(assessed, codes, vids)), "measurement_history")
+
+
 def late_revisions_job(spark, tables_dir):
     """Revisions that arrived after a newer state of their measurement."""
     assessed, codes, vids = _assessed(spark, tables_dir, with_ids=True)
@@ -348,6 +375,22 @@ def load_throughput_job(spark, tables_dir):
     return ingest.load_throughput(ingest.open_warehouse(spark, tables_dir), Tables(spark, tables_dir))
 
 
+def withdraw_payloads_job(spark, tables_dir, first="2022-04-01", last="2022-04-30"):
+    """Load all payloads, then take those fetched in a period back out of the fact."""
+    t = Tables(spark, tables_dir)
+    wh = ingest.open_warehouse(spark, tables_dir)
+    base = wh.fact()
+    result = ingest.run_ingestion(wh, t)
+    codes = catalog_codes(t.variable_catalog)
+    cands = pl.candidates(result.assessed, codes, ingest.variable_ids(wh, codes))
+    return corrections.withdraw(wh, cands, base, first, last)
+
+
+def add_variable_job(spark, tables_dir, code="precipitation_hours", name="Hours with precipitation", unit="h", category="precipitation"):
+    """Register a variable and load its values from the payloads already landed."""
+    return corrections.add_variable(ingest.open_warehouse(spark, tables_dir), Tables(spark, tables_dir), code, name, unit, category)
+
+
 def dedupe_facts_job(spark, tables_dir):
     from .plans.repair import dedupe_facts
 

@@ -1,12 +1,12 @@
-"""Revisions that arrived after a newer state of the same measurement, and so were kept out."""
+"""What revisions did to a measurement: those kept out, as a newer state had arrived before, and every value it has had."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_key
-from .merge import ID_KEY
+from ..functions.dates import date_key, utc_day
+from .merge import ID_KEY, NATURAL_KEY
 from .quality import latest_per_key
 
 # Payloads of one block are compared within a task; of earlier blocks only the latest fetch counts.
@@ -44,3 +44,22 @@ def late_revisions(cands: DataFrame, stored: DataFrame, block: int = BLOCK) -> D
         F.when(stays, F.col("stored.s_loaded_at")).otherwise(F.col("best.fetched_at")).alias("loaded_at"),
         "n_kept_out", F.col("kept_out.value").alias("late_value"), F.col("kept_out.fetched_at").alias("late_fetched_at"),
     )
+
+
+def measurement_history(cands: DataFrame) -> DataFrame:
+    """Every value that each measurement has had, with the time from valid_from until before valid_to that it held.
+
+    At any moment the candidate fetched last counts; valid_to is null for the value known now. Fetching the same
+    value again starts no new row. Repeats are first dropped per key and fetch day, so a measurement that is fetched
+    very often spreads over many tasks, and only its changes (and one row a day) meet in the last step.
+    """
+    daily = [*NATURAL_KEY, "fetch_day"]
+    rows = cands.select(*NATURAL_KEY, "fetched_at", "payload_id", "pos", "value").withColumn("fetch_day", utc_day(F.col("fetched_at")))
+    known = rows.repartition(*daily).groupBy(*daily, "fetched_at").agg(F.max(F.struct("payload_id", "pos", "value"))["value"].alias("value"))
+
+    def changes(states: DataFrame, keys: list[str]) -> DataFrame:
+        before = F.lag("value").over(Window.partitionBy(*keys).orderBy("fetched_at"))  # null only at the first
+        return states.withColumn("before", before).where("before is null or before <> value").drop("before")
+
+    until = F.lead("fetched_at").over(Window.partitionBy(*NATURAL_KEY).orderBy("fetched_at"))
+    return changes(changes(known, daily), NATURAL_KEY).select(*NATURAL_KEY, "value", F.col("fetched_at").alias("valid_from"), until.alias("valid_to"))

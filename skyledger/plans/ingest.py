@@ -73,8 +73,12 @@ def seed_variable_dimension(wh: Warehouse, catalog: DataFrame) -> dict[str, int]
     """
     new = dimensions.new_variables(catalog, wh.read("dim_variable"))
     wh.append("dim_variable", new)
-    codes = catalog_codes(catalog)
-    rows = wh.read("dim_variable").where(F.col("code").isin(codes)).select("code", "variable_id").collect()
+    return variable_ids(wh, catalog_codes(catalog))
+
+
+def variable_ids(wh: Warehouse, codes: Sequence[str]) -> dict[str, int]:
+    """The stored ids of a few codes."""
+    rows = wh.read("dim_variable").where(F.col("code").isin(list(codes))).select("code", "variable_id").collect()
     return {r["code"]: r["variable_id"] for r in rows}
 
 

@@ -17,7 +17,7 @@ change names any more can be removed once nobody reads them. One writer at a tim
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -175,15 +175,16 @@ class Warehouse:
         with self.changes():
             self.folders[FACT] = self._months(self._write(FACT, with_month(rows).select(*FACT_COLUMNS, "month_id")))
 
-    def replace_fact_months(self, rows: DataFrame) -> DataFrame:
-        """Replace exactly the months present in `rows`; return the rows as written.
+    def replace_fact_months(self, rows: DataFrame, months: Iterable[int] = ()) -> DataFrame:
+        """Replace the months present in `rows`, and empty those of `months` without a row; return the rows as written.
 
         `rows` must hold the complete new content of each month it covers. Columns that
         the fact does not have are written along, for whoever asks what the change did.
         """
         with self.changes():
             folder = self._write(FACT, with_month(rows))
-            self.folders[FACT] = self.folders.get(FACT, {}) | self._months(folder)
+            kept = {m: path for m, path in self.folders.get(FACT, {}).items() if m not in set(map(str, months))}
+            self.folders[FACT] = kept | self._months(folder)
         return self.spark.read.schema(with_month(rows).schema).parquet(self.path(folder))
 
 
