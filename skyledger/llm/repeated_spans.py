@@ -1,23 +1,26 @@
 """Removing passages that an earlier document already holds.
 
 A byte goes if it lies in a string of `length` bytes that also starts in a document with a smaller
-id. Sorting all suffixes would put each string beside its earlier copies, but takes many times the
-input. Only strings around shared content need that: of each string, the least of its short
-substrings by hash is its anchor, so equal strings have equal anchors.
+id. In the order of all suffixes, the nearest places of smaller ids before and after a suffix hold
+its longest previous factor: the longest string that an earlier document shares with it. A string
+goes if that factor is at least `length` long. Only text around shared content needs to be put in
+order: of each string, the least of its short substrings by hash is its anchor, so equal strings have
+equal anchors.
 
 1. Of equal texts the one with the smallest id is compared; the others go whole.
 2. Anchors that only one text holds are dropped, and with them nearly all text.
 3. The strings of one anchor in one document form a stretch of text. Where a smaller id holds the
    same stretch, all of it goes.
-4. Of the stretches left, one of each kind is cut into blocks of neighbouring strings, and these are
-   compared in the same way; what is left of them is cut into single strings. Only strings beside a
-   difference come so far. Equal pieces meet by two hashes (128 bits).
+4. The different stretches of one anchor are sorted by their suffixes, and factor lengths decide.
+   Anchors in very many different stretches would hold up one task: their strings are grouped by Spark.
+
+A key that holds over a thousandth of the rows meets its group by broadcast (there are under a thousand
+such keys), so no task of a join receives all its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +32,13 @@ from .columns import filled, written
 
 LENGTH = 50
 ANCHOR = 20
-BLOCK = 8
+SORTED_TOGETHER = 4000  # different stretches of one anchor that one task sorts at once
+COMMON = 1000
 
 _CODES = np.random.default_rng(50).integers(1, 2**63, 256, np.uint64)
 _TURN, _SPREAD = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
 _PLACE = np.uint64(2**32 - 1)
+STRETCH = ["near", "whole", "doc_id", "row", "first", "last", "part"]
 
 
 def string_hashes(data: bytes, size: int) -> np.ndarray:
@@ -72,18 +77,49 @@ def anchors(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
     return at, hashes[at].view(np.int64)
 
 
-def pieces(data: bytes, starts: np.ndarray, width: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Cut the strings at `starts` (ascending) into pieces of up to `width` neighbours with one anchor.
+def stretches(data: bytes, shared: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per run of neighbouring strings with one anchor, if that is in `shared`: the anchor, the first and the last start."""
+    at, hashes = anchors(data, length)
+    starts = np.flatnonzero(np.isin(hashes, shared))
+    cut = np.flatnonzero((np.diff(at[starts], prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
+    return hashes[starts[cut]], starts[cut], starts[np.append(cut[1:], len(starts)) - 1] if len(cut) else starts
+
+
+def nearest_smaller(ids: np.ndarray, common: np.ndarray, least: int) -> np.ndarray:
+    """For each place, how many bytes it shares with the nearest place before it that has a smaller id.
 
-    Pieces are cut by the distance to the anchor, so equal strings fall into like pieces. Per piece: the
-    hash of what all strings of a full piece share, the hash of the piece, its first and its last start.
+    common[i] is what places i - 1 and i share. Places that share fewer than `least` bytes count as 0.
     """
-    at = anchors(data, length)[0][starts]
-    middle = at - (at - starts) // width * width
-    cut = np.flatnonzero((np.diff(middle, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0) | (np.diff(starts, prepend=-2) != 1))
-    first, last = starts[cut], starts[np.append(cut[1:], len(starts)) - 1]
-    whole = [xxhash.xxh3_64_intdigest(data[a : b + length]) for a, b in zip(first.tolist(), last.tolist())]
-    return string_hashes(data, length - width + 1)[middle[cut]].view(np.int64), np.array(whole, np.uint64).view(np.int64), first, last
+    at, shared = np.arange(len(ids)) - 1, common.copy()
+    going = np.flatnonzero((shared >= least) & (ids[at] >= ids))
+    while len(going):  # whatever lies between a place and its `at` has no smaller id, so both can jump on
+        before = at[going]
+        shared[going], at[going] = np.minimum(shared[going], shared[before]), at[before]
+        going = going[(shared[going] >= least) & (ids[at[going]] >= ids[going])]
+    return np.where(shared >= least, shared, 0)
+
+
+def previous_factors(texts: list[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Longest previous factors of the suffixes of `length` bytes or more, from their suffix order.
+
+    Returns each suffix's text, its start there, and how many bytes it shares with a text of a smaller
+    id: suffixes are compared up to `length` bytes, shorter factors count as 0.
+    """
+    sizes = np.array([len(t) for t in texts])
+    counts = np.maximum(sizes - length + 1, 0)
+    text = np.repeat(np.arange(len(texts)), counts)
+    start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    if not len(text):
+        return text, start, start
+    every = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), np.uint8), length)
+    suffixes = every[(np.cumsum(sizes) - sizes)[text] + start]
+    order = np.argsort(suffixes.view(f"S{length}").ravel(), kind="stable")
+    in_order, sorted_ids = suffixes[order], ids[text[order]]
+    differs = in_order[1:] != in_order[:-1]
+    common = np.where(differs.any(axis=1), differs.argmax(axis=1), length)
+    before = nearest_smaller(sorted_ids, np.append(0, common), length)
+    after = nearest_smaller(sorted_ids[::-1], np.append(0, common[::-1]), length)[::-1]
+    return text[order], start[order], np.maximum(before, after)
 
 
 def lists(column: pa.ListArray) -> list[np.ndarray]:
@@ -93,7 +129,33 @@ def lists(column: pa.ListArray) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(ends[:-1], ends[1:])]
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """Rows sorted by `key` in tables of about `rows` rows that never part a key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            table = pa.Table.from_batches(held)
+            keys = table[key].to_numpy()
+            end = int(np.searchsorted(keys, keys[-1]))
+            if end:
+                yield table.slice(0, end)
+                held = table.slice(end).combine_chunks().to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def meet(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Join written rows with their groups (keys, n rows and more), common groups by broadcast."""
+    most = rows.count() // COMMON + 1
+    common = groups.where(F.col("n") > most).drop("n")  # under COMMON groups, as their rows add up to all rows at most
+    rest = rows.join(F.broadcast(common.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(common), keys).unionByName(rest.join(groups.where(F.col("n") <= most).drop("n"), keys))
+
+
+def remove_repeats(
+    docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text", sorted_together: int = SORTED_TOGETHER
+) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans (maximal runs removed) and kept (the remaining bytes).
 
     Texts are taken as UTF-8 bytes, null as empty, and judged as they came in. Strings never cross
@@ -104,9 +166,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text.cast("binary").alias("data"), F.xxhash64(id_col, text).alias("row"))
     known = texts.where(F.col("doc_id").isNotNull()).withColumn("content", F.xxhash64("data"))
 
-    rows = known.select("row", "doc_id", "content", F.hash("data").alias("check"))
-    first_ids = rows.groupBy("content", "check").agg(F.min("doc_id").alias("first_id"))
-    rows = written(rows.join(first_ids, ["content", "check"]).distinct(), "repeats-texts")
+    rows = written(known.select("row", "doc_id", "content", F.hash("data").alias("check")).distinct(), "repeats-rows")
+    same = rows.groupBy("content", "check").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
+    rows = written(meet(rows, same, ["content", "check"]), "repeats-texts")
     firsts, copies = rows.where("doc_id = first_id").select("row", "content"), rows.where("doc_id > first_id").select("row")
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,39 +178,53 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
                 contents = np.repeat(batch["content"].to_numpy(), [len(x) for x in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(contents)], ["anchor", "content"])
 
-    held_by = known.select("data", "content").mapInArrow(held, "anchor long, content long")
-    several = held_by.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high").select("anchor")
-    shared = held_by.join(several, "anchor").groupBy("content").agg(F.collect_set("anchor").alias("shared"))
-    shared = written(shared.join(firsts, "content").select("row", "shared"), "repeats-anchors")
-
-    def cut(places: DataFrame, width: int) -> DataFrame:
-        """The pieces of the texts in `places`: strings with a shared anchor, or between given starts."""
-
-        def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                chosen = lists(batch["shared"]) if "shared" in batch.schema.names else batch["places"].to_pylist()
-                for i, d, r, places in zip(*(batch[c].to_pylist() for c in ("doc_id", "data", "row")), chosen):
-                    if isinstance(places, np.ndarray):
-                        starts = np.flatnonzero(np.isin(anchors(d, length)[1], places))
-                    else:
-                        starts = np.unique(np.concatenate([np.arange(x["first"], x["last"] + 1) for x in places]))
-                    near, whole, first, last = pieces(d, starts, width, length)
-                    columns = [near, whole, np.full(len(near), i), np.full(len(near), r), first, last]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["near", "whole", "doc_id", "row", "first", "last"])
-
-        return known.join(places, "row").mapInArrow(cut_texts, "near long, whole long, doc_id long, row long, first long, last long")
-
-    places, later = shared, []
-    for width in sorted({length - min(ANCHOR, length) + 1, min(BLOCK, length - min(ANCHOR, length) + 1), 1}, reverse=True):
-        found = written(cut(places, width), "repeats-pieces")
-        earliest = found.groupBy("near", "whole").agg(F.min("doc_id").alias("earliest"))
-        placed = written(found.join(earliest, ["near", "whole"]), "repeats-placed")
-        later.append(placed.where("earliest < doc_id").select("row", "first", "last"))
-        originals = placed.where("earliest = doc_id")
-        varied = originals.groupBy("near").agg(F.min("whole").alias("low"), F.max("whole").alias("high")).where("low < high").select("near")
-        places = originals.join(varied, "near").groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("places"))
-
-    removed = reduce(DataFrame.union, later).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
+    held_by = written(known.select("data", "content").mapInArrow(held, "anchor long, content long"), "repeats-held")
+    several = held_by.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count(F.lit(1)).alias("n"))
+    shared = meet(held_by, several.where("low < high").select("anchor", "n"), ["anchor"]).groupBy("content").agg(F.collect_set("anchor").alias("shared"))
+    shared = shared.join(firsts, "content").select("row", "shared")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, r, d, chosen in zip(*(batch[c].to_pylist() for c in ("doc_id", "row", "data")), lists(batch["shared"])):
+                near, first, last = stretches(d, chosen, length)
+                parts = [d[a : b + length] for a, b in zip(first.tolist(), last.tolist())]
+                whole = np.array([xxhash.xxh3_64_intdigest(p) for p in parts], np.uint64).view(np.int64)
+                columns = [near, whole, np.full(len(near), i), np.full(len(near), r), first, last]
+                yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(parts, pa.binary())], STRETCH)
+
+    found = written(known.join(shared, "row").mapInArrow(cut, ", ".join(f"{c} long" for c in STRETCH[:-1]) + ", part binary"), "repeats-stretches")
+    kinds = found.groupBy("near", "whole").agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n"))
+    kinds = written(kinds, "repeats-kinds")
+    places = found.drop("part")
+    later = meet(places, kinds, ["near", "whole"]).where("earliest < doc_id").select("row", "first", "last")
+
+    # One text of each kind, by its earliest document, where an anchor has several kinds.
+    varied = kinds.groupBy("near").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    chosen = kinds.join(varied, "near").select("near", "whole", F.col("earliest").alias("doc_id"), "kinds")
+    compared = written(found.select("near", "whole", "doc_id", "part").join(chosen, ["near", "whole", "doc_id"]).dropDuplicates(["near", "whole"]), "repeats-compared")
+
+    def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in whole_groups(batches, "near", sorted_together):
+            which, start, factor = previous_factors(group["part"].to_pylist(), group["doc_id"].to_numpy(), length)
+            gone = np.flatnonzero(factor >= length)
+            gone = gone[np.lexsort((start[gone], which[gone]))]
+            which, start = which[gone], start[gone]
+            run = np.flatnonzero((np.diff(which, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
+            ends = start[np.append(run[1:], len(start)) - 1] if len(run) else start
+            columns = [*(group[c].to_numpy()[which[run]] for c in ("near", "whole", "doc_id")), start[run], ends]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["near", "whole", "doc_id", "from", "to"])
+
+    few = compared.where(F.col("kinds") <= sorted_together).repartition("near").sortWithinPartitions("near")
+    gone = few.mapInArrow(sort_suffixes, "near long, whole long, doc_id long, from long, to long")
+
+    each = F.explode(F.sequence(F.lit(0), F.octet_length("part") - length)).alias("from")
+    strings = compared.where(F.col("kinds") > sorted_together).select("near", "whole", "doc_id", "part", each)
+    strings = written(strings.select("near", "whole", "doc_id", F.col("from").cast("long"), F.substring("part", F.col("from") + 1, F.lit(length)).alias("string")), "repeats-strings")
+    earliest = strings.groupBy("string").agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n"))
+    single = meet(strings, earliest, ["string"]).where("earliest < doc_id").select("near", "whole", "doc_id", "from", F.col("from").alias("to"))
+
+    parts = places.join(gone.union(single), ["near", "whole", "doc_id"]).select("row", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
+    removed = later.union(parts).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
     removed = written(removed.withColumn("copy", F.lit(False)).union(copies.select("row", F.lit(None), F.lit(True))), "repeats-removed")
 
     result = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()})

@@ -2,6 +2,7 @@
 
 import hashlib
 
+import numpy as np
 import pytest
 
 from skyledger.llm import jobs, repeated_spans
@@ -41,6 +42,24 @@ def test_overlaps_and_periods(spark):
     assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in got} == search(docs)
 
 
+def test_longest_previous_factors():
+    texts, ids = [b"abracadabra", b"cadabrac", b"abra", b"", b"dabracad", b"abracadabra"], np.array([5, 3, 3, 1, 9, 5])
+    which, start, factor = repeated_spans.previous_factors(texts, ids, 4)
+    got = {(int(t), int(s)): int(f) for t, s, f in zip(which, start, factor)}
+    earlier = {i: [t for t, k in zip(texts, ids) if k < ids[i]] for i in range(len(texts))}
+    assert got == {(i, p): 4 * any(t[p : p + 4] in e for e in earlier[i]) for i, t in enumerate(texts) for p in range(len(t) - 3)}
+
+
+def test_anchors_in_many_different_stretches(spark):
+    """A phrase in every text, with the same words around it in some: strings are grouped by Spark beyond the limit."""
+    phrase = "the common phrase that all of these texts share"
+    docs = [(i, f"{'abc'[i % 3] * (i % 5)} {i % 7} {phrase} {i % 4} {'xyz'[i % 2] * (i % 6)} end {i}") for i in range(60)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    for limit in (2, 1000):
+        got = repeated_spans.remove_repeats(rows, sorted_together=limit).collect()
+        assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for r in got} == search(docs)
+
+
 def test_odd_rows(spark):
     rows = spark.createDataFrame([(None, "k" * 60, 1), (7, "k" * 60, 1), (7, "k" * 60, 1), (8, "k" * 60, 1), (8, "other", 1)], "doc_id long, text string, row int")
     got = sorted(((r["doc_id"], r["n_removed"]) for r in repeated_spans.remove_repeats(rows).collect()), key=str)
