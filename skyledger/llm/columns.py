@@ -73,6 +73,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release(table: DataFrame) -> None:
+    """Empty a table that came from `written` and that nothing reads any more, to free its disk space."""
+    if files := table.inputFiles():
+        table.sparkSession.range(0).write.mode("overwrite").parquet(files[0].rsplit("/", 1)[0])
+
+
 def sums_before(df: DataFrame, part: str, value: str) -> DataFrame:
     """Per part, the sum of `value` over all lower parts: a row (part, before) for each.
 

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .columns import filled, written
+from .columns import filled, release, written
 
 LENGTH = 50
 ANCHOR = 20
@@ -180,7 +180,9 @@ def remove_repeats(
 
     held_by = written(known.select("data", "content").mapInArrow(held, "anchor long, content long"), "repeats-held")
     several = held_by.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count(F.lit(1)).alias("n"))
-    shared = meet(held_by, several.where("low < high").select("anchor", "n"), ["anchor"]).groupBy("content").agg(F.collect_set("anchor").alias("shared"))
+    several = written(several.where("low < high").select("anchor", "n"), "repeats-anchors")
+    shared = written(meet(held_by, several, ["anchor"]).groupBy("content").agg(F.collect_set("anchor").alias("shared")), "repeats-shared")
+    release(held_by)
     shared = shared.join(firsts, "content").select("row", "shared")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
