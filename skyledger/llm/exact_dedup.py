@@ -9,13 +9,17 @@ a text held by a large part of the rows is cut into several ranges by id.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from .columns import filled, task_count
 
 HEAD_CHARS = 32
 SAMPLES_PER_RANGE = 30
+MOST_RANGES = 10_000  # so sample and splitters stay small at any size; beyond it ranges grow, and Spark sorts them on disk
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -35,7 +39,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     in_order = Window.partitionBy("range").orderBy("head", "sha", row_id.desc_nulls_last())
     compared = (
         keyed.withColumn("range", _range_of(key, splitters, docs.schema[id_col].dataType))
-        .repartition("range")
+        .repartitionById(len(splitters) + 1, F.col("range"))
         .withColumn("text", text)
         .withColumn("starts", ~F.col("text").eqNullSafe(F.lag("text").over(in_order)))
         .drop("text")
@@ -60,7 +64,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 def _splitters(keys: DataFrame) -> list:
     """Keys that cut the sorted rows into ranges of about equal bytes, from a sample of a fixed number of keys per range."""
     total = keys.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("size"), F.lit(0)).alias("bytes")).first()
-    ranges = task_count(keys.sparkSession, total["bytes"])
+    ranges = min(MOST_RANGES, task_count(keys.sparkSession, total["bytes"]))
     share = min(1.0, SAMPLES_PER_RANGE * ranges / max(1, total["n"]))
     sample = keys.sample(share, seed=7).orderBy("key").collect()
     step, passed, cuts = sum(r["size"] + 1 for r in sample) / ranges, 0, []
@@ -75,6 +79,7 @@ def _range_of(key: Column, splitters: list, id_type) -> Column:
     """How many splitters are not above the key, by binary search."""
     if not splitters:
         return F.lit(0)
-    table = F.array(*[F.struct(F.lit(s["head"]).alias("head"), F.lit(s["sha"]).alias("sha"), F.lit(s["id"]).cast(id_type).alias("id")) for s in splitters])
+    fields = StructType([StructField("head", StringType()), StructField("sha", StringType()), StructField("id", id_type)])
+    table = F.from_json(F.lit(json.dumps([s.asDict() for s in splitters], default=str)), ArrayType(fields))  # one constant for all
     steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(splitters).bit_length()))])
     return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= key, at + step).otherwise(at))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,6 @@ SHARDS = 16
 TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 ALIGNED_TOKENIZERS = "byte_bpe_50k.json", "piece_bpe_32k.model"
-# Whoever knows the key can tell whether a guess at an entity is right, so set SURROGATE_KEY for real data.
-SURROGATE_KEY = "surrogates"
 
 
 def tokenizer_path() -> str:
@@ -79,8 +78,12 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def private_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's text with surrogates for the personal data in it."""
-    key = os.environ.get("SURROGATE_KEY", SURROGATE_KEY)
+    """Each document's text with surrogates for the personal data in it.
+
+    Whoever knows the key can test guesses at a person. SURROGATE_KEY names a secret one, for surrogates
+    that stay the same from run to run; without it each run draws its own.
+    """
+    key = os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
     replaced = surrogates.replace_personal_data(read_documents(spark, tables_dir, "doc_id", "text"), key)
     return replaced.select("row.doc_id", F.col("replaced").alias("text"), "n_entities")
 
