@@ -43,7 +43,7 @@ def test_revised_keys_aggregates_before_each_shuffle(spark, sf001):
     formatted = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
     )
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 1  # whole days move, never single values
     assert "partial_count" in formatted and "partial_min" in formatted
 
 
