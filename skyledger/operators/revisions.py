@@ -2,46 +2,61 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import date_key, utc_day
-from .merge import ID_KEY, NATURAL_KEY
-from .quality import latest_per_key
+from ..functions.dates import utc_day
+from ..functions.partitions import shuffle_partitions
+from ..sources.payloads import array_column
+from .merge import NATURAL_KEY
 
-# Payloads of one block are compared within a task; of earlier blocks only the latest fetch counts.
+LOCATION_DAY = ("location_id", "date")
+# Payloads of one block are compared one by one; of earlier blocks only the latest fetch counts.
 BLOCK = 4096
 
 
-def late_revisions(cands: DataFrame, stored: DataFrame, block: int = BLOCK) -> DataFrame:
+def late_revisions(days: DataFrame, codes: Sequence[str], variable_ids: Mapping[str, int], stored: DataFrame, block: int = BLOCK) -> DataFrame:
     """Keys with a candidate that was kept out, the value that stays, and the latest one kept out.
 
-    cands are the candidates of distinct payloads with ids, stored the fact before the load. Payloads arrive in
-    payload_id order; a candidate is kept out if an earlier one of its key, or the stored row, is newer. The
-    running maximum that this takes is split into blocks of payload_ids, so a key that is revised very often
-    is spread over many tasks.
+    days are the candidate_days of distinct payloads, near by LOCATION_DAY, stored the fact before the load. Payloads
+    arrive in payload_id order; a candidate is kept out if an earlier one of its key, or the stored row, is newer. All
+    variables of a day are judged at once, each in its own column, block by block of payload_ids.
     """
-    part = [*ID_KEY, "block"]
-    rows = cands.withColumn("date_id", date_key(F.col("date"))).withColumn("block", F.floor(F.col("payload_id") / block))
-    earlier = Window.partitionBy(*ID_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    newest = rows.groupBy(*part).agg(F.max("fetched_at").alias("newest")).withColumn("before", F.max("newest").over(earlier)).drop("newest")
-    facts = latest_per_key(stored).select(*ID_KEY, F.col("value").alias("s_value"), F.col("loaded_at").alias("s_loaded_at"))
-    known = newest.join(facts, ID_KEY, "left")
-
-    in_block = Window.partitionBy(*part).orderBy("payload_id")
-    before = F.greatest("before", "s_loaded_at", F.max("fetched_at").over(in_block.rangeBetween(Window.unboundedPreceding, -1)))
-    last_of_day = F.max("pos").over(Window.partitionBy(*part, "payload_id")) == F.col("pos")  # a payload may repeat a date
-    judged = rows.join(known, part).select("*", F.coalesce(before > F.col("fetched_at"), F.lit(False)).alias("late"), last_of_day.alias("counts")).where("counts")
-
-    order = F.struct("fetched_at", "payload_id", "value")
-    found = judged.groupBy(*ID_KEY, "city", "country", "date", "variable_code").agg(
-        F.max(order).alias("best"), F.max(F.when(F.col("late"), order)).alias("kept_out"), F.count_if("late").alias("n_kept_out"), F.max(F.struct("s_loaded_at", "s_value")).alias("stored")
+    names = [array_column(i) for i in range(len(codes))]
+    place = [*LOCATION_DAY, "city", "country"]
+    # A payload may repeat a date: its last value counts.
+    last = [F.max(F.when(F.col(v).isNotNull(), F.struct("pos", F.col(v).alias("value"))))["value"].alias(v) for v in names]
+    known = days.groupBy(*place, "payload_id", "fetched_at").agg(*last).withColumn("block", F.floor(F.col("payload_id") / block))
+    latest = F.struct("loaded_at", F.col("value").isNotNull().alias("has_value"), "value")
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    facts = stored.select("location_id", day.alias("date"), "variable_id", latest.alias("latest")).where("date is not null")
+    facts = facts.repartition(shuffle_partitions(stored), *LOCATION_DAY).groupBy(*LOCATION_DAY).agg(
+        *[F.max(F.when(F.col("variable_id") == variable_ids[c], F.col("latest"))).alias(f"s_{v}") for c, v in zip(codes, names)]
     )
-    stays = F.coalesce(F.col("stored.s_loaded_at") > F.col("best.fetched_at"), F.lit(False))
+    # Merged, not broadcast: the fact is large, however small its files are.
+    rows = known.join(facts.hint("merge"), [*LOCATION_DAY], "left")
+
+    earlier = Window.partitionBy(*LOCATION_DAY).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(*LOCATION_DAY, "block").orderBy("payload_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = {f"{name}_{v}": F.max(F.when(F.col(v).isNotNull(), F.col("fetched_at"))).over(w) for v in names for name, w in (("b", earlier), ("w", in_block))}
+    cells = []
+    for code, v in zip(codes, names):
+        order = F.when(F.col(v).isNotNull(), F.struct("fetched_at", "payload_id", F.col(v).alias("value")))
+        late = F.col(v).isNotNull() & F.coalesce(F.greatest(f"b_{v}", f"w_{v}", F.col(f"s_{v}")["loaded_at"]) > F.col("fetched_at"), F.lit(False))
+        cells.append(
+            F.struct(
+                F.lit(code).alias("variable_code"), F.max(order).alias("best"), F.max(F.when(late, order)).alias("kept_out"),
+                F.count_if(late).alias("n_kept_out"), F.max(f"s_{v}").alias("stored"),
+            ).alias(v)
+        )
+    found = rows.withColumns(before).groupBy(*place).agg(*cells).select(*place, F.inline(F.array(*names)))
+    stays = F.coalesce(F.col("stored.loaded_at") > F.col("best.fetched_at"), F.lit(False))
     return found.where("n_kept_out > 0").select(
         "city", "country", "date", "variable_code",
-        F.when(stays, F.col("stored.s_value")).otherwise(F.col("best.value")).alias("value"),
-        F.when(stays, F.col("stored.s_loaded_at")).otherwise(F.col("best.fetched_at")).alias("loaded_at"),
+        F.when(stays, F.col("stored.value")).otherwise(F.col("best.value")).alias("value"),
+        F.when(stays, F.col("stored.loaded_at")).otherwise(F.col("best.fetched_at")).alias("loaded_at"),
         "n_kept_out", F.col("kept_out.value").alias("late_value"), F.col("kept_out.fetched_at").alias("late_fetched_at"),
     )
 

@@ -47,6 +47,10 @@ def test_revised_keys_aggregates_before_each_shuffle(spark, sf001):
     assert "partial_count" in formatted and "partial_min" in formatted
 
 
+def test_late_revisions_shuffles_days_and_the_fact_once(spark, sf001):
+    assert plan_of(jobs.late_revisions_job(spark, sf001)).count("Exchange hashpartitioning") == 2
+
+
 def test_daily_gaps_shuffles_once(spark, sf001):
     plan = plan_of(jobs.daily_gaps_job(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
