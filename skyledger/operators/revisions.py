@@ -7,10 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import utc_day
 from ..functions.partitions import shuffle_partitions
 from ..sources.payloads import array_column
-from .merge import NATURAL_KEY
+from .payloads import PLACE_DAY
 
 LOCATION_DAY = ("location_id", "date")
 # Payloads of one block are compared one by one; of earlier blocks only the latest fetch counts.
@@ -61,20 +60,25 @@ def late_revisions(days: DataFrame, codes: Sequence[str], variable_ids: Mapping[
     )
 
 
-def measurement_history(cands: DataFrame) -> DataFrame:
+def measurement_history(days: DataFrame, codes: Sequence[str]) -> DataFrame:
     """Every value that each measurement has had, with the time from valid_from until before valid_to that it held.
 
-    At any moment the candidate fetched last counts; valid_to is null for the value known now. Fetching the same
-    value again starts no new row. Repeats are first dropped per key and fetch day, so a measurement that is fetched
-    very often spreads over many tasks, and only its changes (and one row a day) meet in the last step.
+    days are the candidate_days of distinct payloads. At any moment the candidate fetched last counts; valid_to is null
+    for the value known now. Fetching the same value again starts no new row. All variables of a day are followed at
+    once, each in its own column, and only their changes become rows.
     """
-    daily = [*NATURAL_KEY, "fetch_day"]
-    rows = cands.select(*NATURAL_KEY, "fetched_at", "payload_id", "pos", "value").withColumn("fetch_day", utc_day(F.col("fetched_at")))
-    known = rows.repartition(*daily).groupBy(*daily, "fetched_at").agg(F.max(F.struct("payload_id", "pos", "value"))["value"].alias("value"))
-
-    def changes(states: DataFrame, keys: list[str]) -> DataFrame:
-        before = F.lag("value").over(Window.partitionBy(*keys).orderBy("fetched_at"))  # null only at the first
-        return states.withColumn("before", before).where("before is null or before <> value").drop("before")
+    names = [array_column(i) for i in range(len(codes))]
+    last = [F.max(F.when(F.col(v).isNotNull(), F.struct("payload_id", "pos", F.col(v).alias("value"))))["value"].alias(v) for v in names]
+    known = days.groupBy(*PLACE_DAY, "fetched_at").agg(*last)
 
-    until = F.lead("fetched_at").over(Window.partitionBy(*NATURAL_KEY).orderBy("fetched_at"))
-    return changes(changes(known, daily), NATURAL_KEY).select(*NATURAL_KEY, "value", F.col("fetched_at").alias("valid_from"), until.alias("valid_to"))
+    in_time = Window.partitionBy(*PLACE_DAY).orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
+    back = Window.partitionBy(*PLACE_DAY).orderBy(F.desc("fetched_at")).rowsBetween(Window.unboundedPreceding, -1)
+    states = known.withColumns({f"b_{v}": F.last(v, True).over(in_time) for v in names})
+    changed = {v: F.col(v).isNotNull() & (F.col(f"b_{v}").isNull() | (F.col(f"b_{v}") != F.col(v))) for v in names}
+    changes = states.select(*PLACE_DAY, "fetched_at", *[F.when(changed[v], F.col(v)).alias(v) for v in names])
+    until = {f"u_{v}": F.last(F.when(F.col(v).isNotNull(), F.col("fetched_at")), True).over(back) for v in names}
+    cells = [
+        F.struct(F.lit(c).alias("variable_code"), F.col(v).alias("value"), F.col("fetched_at").alias("valid_from"), F.col(f"u_{v}").alias("valid_to"))
+        for c, v in zip(codes, names)
+    ]
+    return changes.withColumns(until).select(*PLACE_DAY, F.inline(F.array(*cells))).where("value is not null")

@@ -51,6 +51,14 @@ def test_late_revisions_shuffles_days_and_the_fact_once(spark, sf001):
     assert plan_of(jobs.late_revisions_job(spark, sf001)).count("Exchange hashpartitioning") == 2
 
 
+def test_measurement_history_shuffles_days_once(spark, sf001, monkeypatch):
+    kept = {}
+    write = jobs.stage
+    monkeypatch.setattr(jobs, "stage", lambda df, name: write(kept.setdefault(name, df), name))
+    jobs.measurement_history_job(spark, sf001)
+    assert plan_of(kept["measurement_history"]).count("Exchange hashpartitioning") == 1
+
+
 def test_daily_gaps_shuffles_once(spark, sf001):
     plan = plan_of(jobs.daily_gaps_job(spark, sf001))
     assert plan.count("Exchange hashpartitioning") == 1
