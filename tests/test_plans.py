@@ -5,6 +5,7 @@ from __future__ import annotations
 from skyledger import jobs
 from skyledger.operators.star import Filter, star_join
 from skyledger.plans import ingest
+from skyledger.sources.warehouse import Warehouse
 
 
 def plan_of(df) -> str:
@@ -83,3 +84,11 @@ def test_cards_and_reference_checks_read_the_fact_once(spark, sf001):
 def test_series_are_not_sorted_before_they_are_grouped(spark, sf001):
     for job, sorts in ((jobs.nest_series_job, 1), (jobs.monthly_series_nested_job, 1), (jobs.series_totals_job, 0)):
         assert sum("Sort [" in line for line in optimized_plan(job(spark, sf001))) == sorts, job.__name__
+
+
+def test_a_merge_shuffles_whole_days_and_the_stored_fact_once(spark, sf001, monkeypatch):
+    merged, write = [], Warehouse.replace_fact_months
+    monkeypatch.setattr(Warehouse, "replace_fact_months", lambda wh, rows, *args, **options: merged.append(rows) or write(wh, rows, *args, **options))
+    jobs.run_ingestion_job(spark, sf001)
+    plan = plan_of(merged[0])
+    assert plan.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in plan
