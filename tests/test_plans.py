@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from skyledger import jobs
 from skyledger.operators.star import Filter, star_join
-from skyledger.plans import ingest
+from skyledger.plans import corrections, ingest
 from skyledger.sources.warehouse import Warehouse
 
 
@@ -92,3 +94,9 @@ def test_a_merge_shuffles_whole_days_and_the_stored_fact_once(spark, sf001, monk
     jobs.run_ingestion_job(spark, sf001)
     plan = plan_of(merged[0])
     assert plan.count("Exchange hashpartitioning") == 1 and "rangepartitioning" not in plan
+
+
+def test_withdrawn_candidates_are_compared_where_they_lie(spark, sf001):
+    assessed, codes, ids = jobs._assessed(spark, sf001, with_ids=True)
+    best = corrections.best_of_both(jobs.pl.candidates(assessed, codes, ids), F.col("payload_id") % 2 == 0)
+    assert plan_of(best).count("Exchange hashpartitioning") == 1
