@@ -8,6 +8,7 @@ from skyledger import jobs
 from skyledger.operators.star import Filter, star_join
 from skyledger.plans import corrections, ingest
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.ingest import TOUCHED, StreamIngest
 
 
 def plan_of(df) -> str:
@@ -100,3 +101,10 @@ def test_withdrawn_candidates_are_compared_where_they_lie(spark, sf001):
     assessed, codes, ids = jobs._assessed(spark, sf001, with_ids=True)
     best = corrections.best_of_both(jobs.pl.candidates(assessed, codes, ids), F.col("payload_id") % 2 == 0)
     assert plan_of(best).count("Exchange hashpartitioning") == 1
+
+
+def test_keys_touched_by_a_stream_are_not_broadcast(spark, sf001):
+    wh = ingest.open_warehouse(spark, sf001)
+    wh.append(TOUCHED, wh.fact().select("location_id", "date_id", "variable_id", F.lit(0).cast("long").alias("batch_id")))
+    semi_joins = [line for line in plan_of(StreamIngest(wh, None, None, "", "").current_rows()).splitlines() if "LeftSemi" in line]
+    assert semi_joins and not any("Broadcast" in line for line in semi_joins)
