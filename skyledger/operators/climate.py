@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.partitions import shuffle_partitions
 from .series import wide_daily
 
 MISSING = -999.0  # what some stations send for "no value"
@@ -31,7 +32,8 @@ FIRST_GUESS = 15.0  # for a location without any value yet: about the mean tempe
 
 def daily_values(joined: DataFrame, codes: Sequence[str]) -> DataFrame:
     """One row per location and day with a column for each code; -999 counts as no value."""
-    days = wide_daily(joined.repartition("location_id"), codes)
+    # Later steps unfold each day into many rows, so partitions are small and stay so.
+    days = wide_daily(joined.repartition(4 * shuffle_partitions(joined), "location_id"), codes)
     return days.select(*PLACE, "date", *[F.when(F.col(c) != MISSING, F.col(c)).alias(c) for c in codes])
 
 

@@ -108,3 +108,8 @@ def test_keys_touched_by_a_stream_are_not_broadcast(spark, sf001):
     wh.append(TOUCHED, wh.fact().select("location_id", "date_id", "variable_id", F.lit(0).cast("long").alias("batch_id")))
     semi_joins = [line for line in plan_of(StreamIngest(wh, None, None, "", "").current_rows()).splitlines() if "LeftSemi" in line]
     assert semi_joins and not any("Broadcast" in line for line in semi_joins)
+
+
+def test_partitions_of_climate_reports_are_not_merged(spark, sf001):
+    for job in (jobs.daily_anomalies_job, jobs.climate_indices_job):
+        assert "REPARTITION_BY_NUM" in plan_of(job(spark, sf001)), job.__name__
