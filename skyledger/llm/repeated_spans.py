@@ -15,7 +15,8 @@ equal anchors.
    Anchors in very many different stretches would hold up one task: their strings are grouped by Spark.
 
 A key that holds over a thousandth of the rows meets its group by broadcast (there are under a thousand
-such keys), so no task of a join receives all its rows.
+such keys), so no task of a join receives all its rows. Large tables are grouped and joined in shares of
+the anchors, and released once nobody reads them, which keeps the disk space small beside the texts.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .columns import filled, release, written
+from .columns import filled, release, written, written_by_share
 
 LENGTH = 50
 ANCHOR = 20
@@ -168,7 +169,8 @@ def remove_repeats(
 
     rows = written(known.select("row", "doc_id", "content", F.hash("data").alias("check")).distinct(), "repeats-rows")
     same = rows.groupBy("content", "check").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-    rows = written(meet(rows, same, ["content", "check"]), "repeats-texts")
+    every, rows = rows, written(meet(rows, same, ["content", "check"]), "repeats-texts")
+    release(every)
     firsts, copies = rows.where("doc_id = first_id").select("row", "content"), rows.where("doc_id > first_id").select("row")
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,11 +181,15 @@ def remove_repeats(
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(contents)], ["anchor", "content"])
 
     held_by = written(known.select("data", "content").mapInArrow(held, "anchor long, content long"), "repeats-held")
-    several = held_by.groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count(F.lit(1)).alias("n"))
-    several = written(several.where("low < high").select("anchor", "n"), "repeats-anchors")
-    shared = written(meet(held_by, several, ["anchor"]).groupBy("content").agg(F.collect_set("anchor").alias("shared")), "repeats-shared")
-    release(held_by)
-    shared = shared.join(firsts, "content").select("row", "shared")
+
+    def common_anchors(share: Column) -> DataFrame:
+        several = held_by.where(share).groupBy("anchor").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.count(F.lit(1)).alias("n"))
+        return several.where("low < high").select("anchor", "n")
+
+    several = written_by_share(common_anchors, "anchor", "repeats-anchors")
+    by_content = written_by_share(lambda share: meet(held_by.where(share), several.where(share), ["anchor"]), "anchor", "repeats-shared")
+    release(held_by, several)
+    shared = by_content.groupBy("content").agg(F.collect_set("anchor").alias("shared")).join(firsts, "content").select("row", "shared")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -195,15 +201,20 @@ def remove_repeats(
                 yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns), pa.array(parts, pa.binary())], STRETCH)
 
     found = written(known.join(shared, "row").mapInArrow(cut, ", ".join(f"{c} long" for c in STRETCH[:-1]) + ", part binary"), "repeats-stretches")
+    release(by_content)
     kinds = found.groupBy("near", "whole").agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n"))
     kinds = written(kinds, "repeats-kinds")
     places = found.drop("part")
-    later = meet(places, kinds, ["near", "whole"]).where("earliest < doc_id").select("row", "first", "last")
 
     # One text of each kind, by its earliest document, where an anchor has several kinds.
     varied = kinds.groupBy("near").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     chosen = kinds.join(varied, "near").select("near", "whole", F.col("earliest").alias("doc_id"), "kinds")
-    compared = written(found.select("near", "whole", "doc_id", "part").join(chosen, ["near", "whole", "doc_id"]).dropDuplicates(["near", "whole"]), "repeats-compared")
+
+    def different(share: Column) -> DataFrame:
+        parts = found.where(share).select("near", "whole", "doc_id", "part")
+        return parts.join(chosen.where(share), ["near", "whole", "doc_id"]).dropDuplicates(["near", "whole"])
+
+    compared = written_by_share(different, "near", "repeats-compared")
 
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in whole_groups(batches, "near", sorted_together):
@@ -216,18 +227,26 @@ def remove_repeats(
             columns = [*(group[c].to_numpy()[which[run]] for c in ("near", "whole", "doc_id")), start[run], ends]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["near", "whole", "doc_id", "from", "to"])
 
-    few = compared.where(F.col("kinds") <= sorted_together).repartition("near").sortWithinPartitions("near")
-    gone = few.mapInArrow(sort_suffixes, "near long, whole long, doc_id long, from long, to long")
-
     each = F.explode(F.sequence(F.lit(0), F.octet_length("part") - length)).alias("from")
     strings = compared.where(F.col("kinds") > sorted_together).select("near", "whole", "doc_id", "part", each)
     strings = written(strings.select("near", "whole", "doc_id", F.col("from").cast("long"), F.substring("part", F.col("from") + 1, F.lit(length)).alias("string")), "repeats-strings")
     earliest = strings.groupBy("string").agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n"))
-    single = meet(strings, earliest, ["string"]).where("earliest < doc_id").select("near", "whole", "doc_id", "from", F.col("from").alias("to"))
-
-    parts = places.join(gone.union(single), ["near", "whole", "doc_id"]).select("row", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last"))
-    removed = later.union(parts).groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
+    single = written(meet(strings, earliest, ["string"]).where("earliest < doc_id").select("near", "whole", "doc_id", "from", F.col("from").alias("to")), "repeats-single")
+    release(strings)
+
+    def gone(share: Column) -> DataFrame:
+        """Starts of the strings that go: row, first, last."""
+        later = meet(places.where(share), kinds.where(share), ["near", "whole"]).where("earliest < doc_id").select("row", "first", "last")
+        few = compared.where(share & (F.col("kinds") <= sorted_together)).repartition("near").sortWithinPartitions("near")
+        runs = few.mapInArrow(sort_suffixes, "near long, whole long, doc_id long, from long, to long").union(single.where(share))
+        parts = places.where(share).join(runs, ["near", "whole", "doc_id"])
+        return later.union(parts.select("row", (F.col("first") + F.col("from")).alias("first"), (F.col("first") + F.col("to")).alias("last")))
+
+    starts = written_by_share(gone, "near", "repeats-starts")
+    release(found, kinds, compared, single)
+    removed = starts.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("removed"))
     removed = written(removed.withColumn("copy", F.lit(False)).union(copies.select("row", F.lit(None), F.lit(True))), "repeats-removed")
+    release(starts, rows)
 
     result = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept": pa.binary()})
 

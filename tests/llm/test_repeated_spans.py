@@ -5,7 +5,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from skyledger.llm import jobs, repeated_spans
+from skyledger.llm import columns, jobs, repeated_spans
 
 
 def search(docs, length=50):
@@ -65,3 +65,13 @@ def test_odd_rows(spark):
     got = sorted(((r["doc_id"], r["n_removed"]) for r in repeated_spans.remove_repeats(rows).collect()), key=str)
     assert got == [(7, 0), (7, 0), (8, 0), (8, 60), (None, 0)]
     assert repeated_spans.remove_repeats(rows.where("false")).count() == 0
+
+
+def test_tables_are_released_once_nobody_reads_them(spark, tmp_path, monkeypatch):
+    """Only the removed runs are still needed for the result."""
+    monkeypatch.setattr(columns, "shared_folder", lambda _: str(tmp_path))
+    docs = [(i, f"{i % 5} these words stand in every one of the texts, so they are removed from most {i % 7}") for i in range(40)]
+    result = repeated_spans.remove_repeats(spark.createDataFrame(docs, "doc_id long, text string"))
+    held = {folder.name.rsplit("-", 1)[0] for folder in tmp_path.iterdir() if spark.read.parquet(str(folder)).count()}
+    assert held == {"repeats-removed"}
+    assert sum(r["n_removed"] > 0 for r in result.collect()) == 39
