@@ -25,7 +25,8 @@ PHONE = (
 )
 CARD = r"(?<!\d)\d{4}(?:[ -]?\d{4}){3}(?!\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-SECRET = r"(?i:(?<=(?:token|secret|password|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[\w+/-]{16,})|(?<![\p{L}\p{N}])[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])"
+# The length is looked at first: few places have it, and looking for a label before each place takes far longer.
+SECRET = r"(?i:(?=[\w+/-]{16})(?<=(?:token|secret|password|api_key|apikey)\s{0,3}[=:]\s{0,3}[\"']?)[\w+/-]{16,})|(?<![\p{L}\p{N}])[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])"
 ENTITY = "|".join([EMAIL, SECRET, CARD, PHONE, ADDRESS])
 
 TITLE = r"(?:Mr|Mrs|Ms|Miss|Mister|Dr|Prof|Herrn?|Frau|Mme|Mlle|Madame|Monsieur|Sr|Sra|Srta|Señora?|Señorita)(?![\p{L}\p{M}])"

@@ -77,3 +77,11 @@ def test_stored_documents(spark, sf01):
         found = private.findall(before[doc_id])
         assert n == len(found) and not any(x in text for x in found)
         assert found or text == before[doc_id]
+
+
+def test_labelled_secrets_have_sixteen_characters_or_more(spark):
+    """The tokens are made up for the test."""
+    texts = ["token=abcdefghijklmno!", "token=abcdefghijklmnop!", 'API_KEY : "x/y+z-0123456789_" end', "taken=abcdefghijklmnop", "secret=short longwordwithoutalabel"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    got = rows.select(F.regexp_extract_all("text", F.lit(surrogates.SECRET), F.lit(0)).alias("found")).collect()
+    assert [r["found"] for r in got] == [[], ["abcdefghijklmnop"], ["x/y+z-0123456789_"], [], []]
