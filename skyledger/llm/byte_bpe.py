@@ -79,7 +79,7 @@ class Transducer:
             if step is None:
                 step = self._step(state, byte)
                 if len(piece) - at <= SHORT:  # an end that is new may never come again, so only its first step is kept
-                    return [*ids, *self._end(state, piece[at:])]
+                    return [*ids, *step[1], *self._end(step[0], piece[at + 1 :])]
             state, ready = step
             if ready:
                 ids += ready
