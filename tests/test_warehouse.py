@@ -11,6 +11,7 @@ from skyledger.plans import ingest
 from skyledger.sources.locations import LocationListError
 from skyledger.sources.tables import Tables
 from skyledger.sources.warehouse import Warehouse
+from skyledger.streaming.ingest import StreamIngest
 
 LOADED = datetime(2024, 5, 1)
 
@@ -46,6 +47,52 @@ def test_a_rebuild_leaves_no_old_month_whatever_the_session_says(spark):
     assert values(wh.fact()) == {20240205: 2.0}
 
 
+def loaded(spark, *rows):
+    """Rows of (date_id, value, day of May 2024 on which it was loaded)."""
+    rows = [(1, day, 2, value, datetime(2024, 5, at)) for day, value, at in rows]
+    return spark.createDataFrame(rows, "location_id long, date_id int, variable_id long, value double, loaded_at timestamp")
+
+
+def test_newer_rows_count_beside_the_stored_ones_until_they_are_settled(spark):
+    wh = Warehouse.fresh(spark)
+    wh.replace_fact(loaded(spark, (20240101, 1.0, 5), (20240101, 9.0, 4), (20240102, 2.0, 5), (20240103, 3.0, 5), (20240201, 4.0, 5)))
+    early, month = wh.fact(), wh.folders["fact_weather_daily"]["202401"]
+    wh.add_newer(loaded(spark, (20240101, 1.5, 6), (20240102, 7.0, 4), (20240104, 5.0, 6)))
+    wh.add_newer(loaded(spark, (20240103, 2.5, 5), (20240104, 4.5, 6), (20240301, 6.0, 6)))
+    expected = {20240101: 1.5, 20240102: 2.0, 20240103: 2.5, 20240104: 4.5, 20240201: 4.0, 20240301: 6.0}
+    assert wh.folders["fact_weather_daily"]["202401"] == month
+    for _ in range(2):  # before and after
+        reopened = Warehouse(spark, wh.root)
+        assert values(reopened.fact()) == expected and reopened.read("fact_weather_daily").count() == len(expected)
+        assert values(wh.fact(within=spark.createDataFrame([(202401,)], "month_id int"))) == {k: v for k, v in expected.items() if k < 20240200}
+        wh.settle_fact()
+    assert set(wh.folders["fact_weather_daily"]) == {"202401", "202402", "202403"}
+    assert early.count() == 5
+
+
+def test_a_rewritten_month_has_no_newer_rows_left_and_many_additions_settle_themselves(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.sources.warehouse.MAX_NEWER", 2)
+    wh = Warehouse.fresh(spark)
+    wh.replace_fact(loaded(spark, (20240101, 1.0, 5)))
+    wh.add_newer(loaded(spark, (20240101, 2.0, 6)))
+    wh.replace_fact_months(loaded(spark, (20240101, 3.0, 1)))
+    assert values(wh.fact()) == {20240101: 3.0}
+    for value in (4.0, 5.0, 6.0):
+        wh.add_newer(loaded(spark, (20240101, value, 7)))
+    assert values(wh.fact()) == {20240101: 6.0} and set(wh.folders["fact_weather_daily"]) == {"202401"}
+
+
+def test_a_streamed_batch_leaves_stored_months_as_they_are(spark, loadable):
+    wh, tables = ingest.open_warehouse(spark, loadable.dir), Tables(spark, loadable.dir)
+    wh.replace_fact(facts(spark, (20240105, 1.0)))
+    stored = set(wh.folders["fact_weather_daily"].values())
+    job = StreamIngest(wh, tables.variable_catalog, tables.location_list, "", "")
+    job.prepare()
+    job.process_batch(tables.payloads, 0)
+    assert stored < set(wh.folders["fact_weather_daily"].values())
+    assert values(wh.fact()) == {20240101: 1.0, 20240102: 2.0, 20240105: 1.0}
+
+
 def snapshot(wh):
     """All tables as another session would read them."""
     wh = Warehouse(wh.spark, wh.root)
