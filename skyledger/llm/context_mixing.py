@@ -6,10 +6,10 @@ either one of the corpus's other words, by its exact count, or a new word in byt
 bit is predicted from counts under several contexts (the code so far, that with the ending of the word
 before, and the one to five bytes before), found by hash. The predictions are mixed as logits,
 with weights that depend on how often the longest context was seen. The weights start equal and are
-refined online, bit by bit, on counts that leave out the token at hand.
+refined in a few rounds over all that was counted, each token predicted from counts that leave it out.
 
 Counts come from all training documents, and every word's count matters: those of words without a code are a table
-that grows with the corpus, joined to the texts. Only the mixing weights are fitted on a sample.
+that grows with the corpus, joined to the texts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,16 @@ CODE_COUNT = 4  # rarer words are spelled, so the model learns how often new wor
 SLOTS = 1 << 18  # per spelling context
 SPELLINGS = 6
 GATES = 12
-TRAIN_WORDS = 40_000  # the sample that the mixing weights are fitted on
-RATE = 0.02
+CODE_ROUNDS, SPELLING_ROUNDS = 8, 3  # in which the mixing weights are refined
 LN10 = np.float32(np.log(10))
 REPEATS = 0.2  # how likely a token is one of its own text's, drawn again
 END = b""
 BLOCK = 1 << 14  # tokens scored at a time
 KEPT_WORDS, KEPT_BYTES = 300_000, 32 << 20  # what a task remembers of the words it has met
+HASH = np.uint64(0x9E3779B97F4A7C15)
+# By byte and place: each of its bits, first the highest, and the hash of the bits before it.
+BITS = np.arange(256)[:, None] >> (7 - np.arange(8)) & 1
+BITS_BEFORE = (1 << np.arange(8) | np.arange(256)[:, None] >> (8 - np.arange(8))).astype(np.uint64) * HASH
 
 
 def is_held_out(doc_id: int | None) -> bool:
@@ -73,7 +77,7 @@ def repeats(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class Mixer:
-    """Weights for each gate, refined by the error of each prediction."""
+    """Weights for each gate, refined by the errors of the predictions. Logits have a row for each input."""
 
     def __init__(self, inputs: int):
         self.weights = np.full((GATES, inputs), 1.0 / inputs)
@@ -83,15 +87,25 @@ class Mixer:
         return np.minimum(np.log2(np.maximum(seen, 0) + 1).astype(np.int64), GATES - 1)
 
     def mix(self, logits: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.einsum("ij,ij->i", logits, self.weights[gate])
-
-    def learn(self, logits: np.ndarray, gate: np.ndarray, bits: np.ndarray) -> None:
-        for at in range(0, len(bits), 256):
-            x, g = logits[at : at + 256], gate[at : at + 256]
-            error = bits[at : at + 256] - 1 / (1 + np.exp(-self.mix(x, g)))
-            step = np.zeros_like(self.weights)
-            np.add.at(step, g, error[:, None] * x)
-            self.weights += RATE * step / np.maximum(np.bincount(g, minlength=GATES), 1)[:, None]
+        return sum(w[gate] * x for w, x in zip(self.weights.astype(logits.dtype).T, logits))
+
+    def slopes(self, logits: np.ndarray, gate: np.ndarray, bits: np.ndarray, times: np.ndarray | float = 1.0) -> np.ndarray:
+        """By gate, how the log probability of these bits changes with the weights: its curvature and, last, its slope. They add up over parts."""
+        one = 1 / (1 + np.exp(np.clip(-self.mix(logits, gate), -80, 80)))
+        error, spread = (bits - one) * times, one * (1 - one) * times
+        found = np.zeros((GATES, len(logits), len(logits) + 1))
+        for g in np.flatnonzero(np.bincount(gate, minlength=GATES)):
+            own = np.flatnonzero(gate == g)
+            x = logits[:, own]
+            found[g] = np.column_stack([(x * spread[own]) @ x.T, x @ error[own]])
+        return found
+
+    def refine(self, slopes: np.ndarray) -> None:
+        """Go to where the slopes would vanish. Gates with little to learn from stay near equal weights."""
+        inputs = self.weights.shape[1]
+        pull = slopes[..., -1] - (self.weights - 1 / inputs)
+        step = np.linalg.solve(slopes[..., :-1] + np.eye(inputs), pull[..., None])[..., 0]
+        self.weights += np.clip(step, -0.5, 0.5)  # the curvature holds nearby only
 
 
 def log10_of(bits: np.ndarray, mixed: np.ndarray) -> np.ndarray:
@@ -99,23 +113,29 @@ def log10_of(bits: np.ndarray, mixed: np.ndarray) -> np.ndarray:
     return -np.logaddexp(0, np.where(bits == 1, -mixed, mixed)) / np.log(10)
 
 
+def log10_product(factors: np.ndarray) -> np.ndarray:
+    """log10 of each column's product, with one logarithm for eight rows, whose number must be a multiple of eight."""
+    half = len(factors) // 2
+    some = np.multiply(factors[:half], factors[half:], dtype=float)
+    for _ in range(2):
+        some = some[: len(some) // 2] * some[len(some) // 2 :]
+    return np.log10(some).sum(0)
+
+
 def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bits of the words' bytes and closing line feeds: word number, slots (one per context), bit."""
+    """The words' bytes and closing line feeds: word number of each byte; for each of its bits the slots (a row per context) and the bit."""
     data = np.frombuffer(b"\n".join(words) + b"\n", np.uint8).astype(np.int64)
     owner = np.repeat(np.arange(len(words)), [len(w) + 1 for w in words])
-    back, same = [], np.ones(len(data), bool)
-    for k in range(1, SPELLINGS):
-        same = same & (np.arange(len(data)) >= k) & (np.roll(owner, k) == owner)
-        back.append(np.where(same, np.roll(data, k), 0))
-    contexts = [np.zeros_like(data)]
-    for b in back:
-        contexts.append(contexts[-1] * 0x10001B3 % (1 << 40) + b + 1)
-    shifts = np.arange(8)
-    bits = (data[:, None] >> (7 - shifts)) & 1
-    nodes = (1 << shifts) | (data[:, None] >> (8 - shifts))
-    hashed = [(c[:, None] * 256 + nodes).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40) for c in contexts]
-    slots = [h.astype(np.int64) % SLOTS + k * SLOTS for k, h in enumerate(hashed)]
-    return np.repeat(owner, 8), np.stack([s.ravel() for s in slots], 1), bits.ravel()
+    slots, before = np.empty((SPELLINGS, len(data), 8), np.int64), BITS_BEFORE[data]
+    context, same = np.zeros_like(data), np.ones(len(data), bool)
+    for k in range(SPELLINGS):
+        if k:
+            same = same & (np.arange(len(data)) >= k) & (np.roll(owner, k) == owner)
+            context = context * 0x10001B3 % (1 << 40) + np.where(same, np.roll(data, k), 0) + 1
+        hashed = (context.astype(np.uint64) * np.uint64(256) * HASH)[:, None] + before
+        slots[k] = (hashed >> np.uint64(40)).view(np.int64) & (SLOTS - 1)
+        slots[k] += k * SLOTS
+    return owner, slots.reshape(SPELLINGS, -1), BITS[data].ravel()
 
 
 @dataclass
@@ -143,20 +163,31 @@ class Model:
         total = np.zeros(ENDINGS + 1)
         for at in range(0, len(codes), BLOCK):
             part = slice(at, at + BLOCK)
-            scores = self.code_scores[codes[part]]
-            ways = np.column_stack([scores, scores[np.arange(len(scores)), before[part]]]) + spelled[part, None]
+            n = len(codes[part])
             drawn = again[part] > 0
-            old = np.log(np.float32(1 - REPEATS) * np.exp(ways[drawn] * LN10) + np.float32(REPEATS) * again[part][drawn, None])
-            total += ways[~drawn].sum(0, dtype=float) + old.sum(0, dtype=float) / np.log(10)
-            total += (~drawn).sum() * np.log10(1 - REPEATS)
+            ways = np.ones((-(-n // 8) * 8, ENDINGS + 1), np.float32)
+            own = ways[:n]
+            own[:, :ENDINGS] = self.code_shares[codes[part]]
+            own[:, ENDINGS] = own[np.arange(n), before[part]]
+            own *= np.where(drawn, np.float32(1 - REPEATS) * np.exp(spelled[part] * LN10), 1)[:, None]  # other spellings are too small to multiply
+            own += np.float32(REPEATS) * again[part, None]
+            total += log10_product(ways)
+            total += spelled[part][~drawn].sum(dtype=float) + (~drawn).sum() * np.log10(1 - REPEATS)
         total -= np.log10(1 - REPEATS)  # the first token cannot be drawn again
         return total.max() + np.log10(np.mean(10 ** (total - total.max())))
 
+    @cached_property
+    def code_shares(self) -> np.ndarray:
+        """The probabilities of code_scores, worked out where they are needed."""
+        return np.exp(np.maximum(self.code_scores, -30) * LN10)
+
     def spelled(self, words: list[bytes]) -> np.ndarray:
         """log10 of the probability that a token without a code is this word, spelled as a new one."""
         owner, slots, bits = spell(words)
-        mixed = self.mixer.mix(self.logits[slots], self.gates[slots[:, -1]])
-        return np.bincount(owner, log10_of(bits, mixed), len(words)) + np.log10(self.new_share)
+        mixed = self.mixer.mix(self.logits[slots], self.gates[slots[-1]].astype(np.intp))
+        odds = 1 + np.exp(np.minimum(np.where(bits == 1, -mixed, mixed), 80))
+        whole = np.log10(np.multiply.reduce(odds.reshape(-1, 8), 1, dtype=float))  # one logarithm for each byte
+        return np.log10(self.new_share) - np.bincount(owner, whole, len(words))
 
 
 class Lexicon:
@@ -229,8 +260,8 @@ def count_spellings(rare: DataFrame) -> np.ndarray:
                 _, slots, bits = spell(part.column(0).to_pylist())
                 for k in range(SPELLINGS):
                     own = slice(k * SLOTS, (k + 1) * SLOTS)
-                    table[0, own] += np.bincount(slots[:, k] - own.start, bits, SLOTS)
-                    table[1, own] += np.bincount(slots[:, k] - own.start, minlength=SLOTS)
+                    table[0, own] += np.bincount(slots[k] - own.start, bits, SLOTS)
+                    table[1, own] += np.bincount(slots[k] - own.start, minlength=SLOTS)
         used = np.flatnonzero(table[1])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(table[0][used]), pa.array(table[1][used])], ["slot", "ones", "total"])
 
@@ -241,9 +272,32 @@ def count_spellings(rare: DataFrame) -> np.ndarray:
     return table
 
 
+def fit_spellings(rare: DataFrame, counts: np.ndarray) -> Mixer:
+    """The weights that predict the words without a code best, from all of them."""
+    mixer, size = Mixer(SPELLINGS), counts.shape[1]
+    # Each slot's logit once a word with a 0 there is left out, then the same for a 1.
+    others = np.concatenate([logit(np.minimum(counts[0] - bit, counts[1] - 1), counts[1] - 1) for bit in (0, 1)]).astype(np.float32)
+    shared = rare.sparkSession.sparkContext.broadcast((others, Mixer.gate(counts[1] - 1).astype(np.uint8)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (logits, gates), total = shared.value, np.zeros((GATES, SPELLINGS, SPELLINGS + 1))
+        for batch in batches:
+            for at in range(0, len(batch), 1024):
+                _, slots, bits = spell(batch.column(0).slice(at, 1024).to_pylist())
+                total += mixer.slopes(logits[slots + bits * size], gates[slots[-1]].astype(np.intp), bits)
+        yield pa.RecordBatch.from_arrays([pa.array(range(total.size), pa.int32()), pa.array(total.ravel())], ["at", "slope"])
+
+    for _ in range(SPELLING_ROUNDS):
+        sums = rare.select("word").mapInArrow(add, "at int, slope double").groupBy("at").agg(F.sum("slope").alias("slope")).orderBy("at").toArrow()
+        if len(sums):  # one row for each number in the slopes
+            mixer.refine(sums["slope"].to_numpy().reshape(GATES, SPELLINGS, -1))
+    mixer.weights = mixer.weights.round(6)  # so that the order in which tasks end does not show
+    return mixer
+
+
 def code_scores(leaves: np.ndarray) -> np.ndarray:
     """log10 probability of every code after every ending class, from counts by class and code."""
-    size, rng = 1 << CODE_BITS, np.random.default_rng(1)
+    size = 1 << CODE_BITS
     trees = np.zeros((ENDINGS + 1, 2 * size))  # counts of all nodes of the code tree; the last one for all classes
     trees[:ENDINGS, size:], trees[-1, size:] = leaves, leaves.sum(0)
     for level in reversed(range(CODE_BITS)):
@@ -254,15 +308,15 @@ def code_scores(leaves: np.ndarray) -> np.ndarray:
     def predict(kind, node, less=0.0, bits=0):
         """Logits of both contexts and the gate; less: counts to leave out."""
         own, every = (logit(trees[k, 2 * node + 1] - less * bits, trees[k, node] - less) for k in (kind, -1))
-        return np.stack([own, every], 1), Mixer.gate(trees[kind, node] - less)
-
-    if leaves.sum():
-        drawn = rng.choice(leaves.size, TRAIN_WORDS, p=(leaves / leaves.sum()).ravel())
-        kinds, codes = np.divmod(drawn, size)
-        shifts = np.arange(CODE_BITS)
-        nodes, bits = (codes[:, None] + size) >> (CODE_BITS - shifts), (codes[:, None] >> (CODE_BITS - 1 - shifts)) & 1
-        logits, gate = predict(np.repeat(kinds, CODE_BITS), nodes.ravel(), 1.0, bits.ravel())
-        mixer.learn(logits, gate, bits.ravel())
+        return np.stack([own, every]), Mixer.gate(trees[kind, node] - less)
+
+    for _ in range(CODE_ROUNDS):
+        slopes = np.zeros((GATES, 2, 3))
+        for kind in range(ENDINGS):
+            for bit in (0, 1):
+                nodes = np.flatnonzero(trees[kind, bit::2][1:]) + 1  # those after which this bit came
+                slopes += mixer.slopes(*predict(kind, nodes, 1.0, bit), bit, trees[kind, 2 * nodes + bit])
+        mixer.refine(slopes)
     scores = np.zeros((ENDINGS, 1))
     for level in range(CODE_BITS):
         nodes = np.arange(1 << level, 2 << level)
@@ -290,15 +344,11 @@ def train(words: DataFrame) -> tuple[Model, DataFrame]:
     discount = min(max(others["once"] / max(others["once"] + 2 * others["twice"], 1), 0.1), 0.9)
     new_share = discount * others["words"] / others["n"] if others["n"] else 1.0
 
-    spelling, mixer = count_spellings(rare), Mixer(SPELLINGS)
-    sample = rare.orderBy(F.xxhash64("word")).limit(TRAIN_WORDS // 4).toArrow()
-    if len(sample):
-        owner, slots, bits = spell(sample["word"].to_pylist())
-        total = spelling[1][slots] - 1
-        mixer.learn(logit(spelling[0][slots] - bits[:, None], total), Mixer.gate(total[:, -1]), bits)
+    spelling = count_spellings(rare)
+    mixer = fit_spellings(rare, spelling)
     base = np.log10((np.array([0, *(frequent[w] for w in codes)]) + 1) / (size[0] + size[1] + 1))
     scores = np.ascontiguousarray(code_scores(leaves).T)
-    return Model(codes, base, scores, logit(*spelling).astype(np.float32), Mixer.gate(spelling[1]), mixer, new_share, *size, others["n"], discount), rare
+    return Model(codes, base, scores, logit(*spelling).astype(np.float32), Mixer.gate(spelling[1]).astype(np.uint8), mixer, new_share, *size, others["n"], discount), rare
 
 
 def score(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -60,3 +60,22 @@ def test_repeats():
     again, distinct, counts = context_mixing.repeats(words)
     assert np.allclose(again, [(words[:i] == w).sum() / max(i, 1) for i, w in enumerate(words)])
     assert dict(zip(distinct.tolist(), counts.tolist())) == Counter(words.tolist())
+
+
+def test_weights_are_fitted_on_every_word(spark):
+    """No change of the mixing weights would predict all the words without a code better, also if they are many."""
+    rng = np.random.default_rng(0)
+    syllables = ["ba", "ko", "ri", "tu", "sche", "lan", "mo", "vi"]  # words made up for this test
+    words = sorted({"".join(rng.choice(syllables, n)) for n in rng.integers(3, 7, 25_000)})
+    docs = spark.createDataFrame([(i, " ".join(words[i::300])) for i in range(300)], "doc_id long, text string")
+    model, rare = context_mixing.train(context_mixing.count_words(docs))
+    assert rare.count() > 10_000
+    ones, total = context_mixing.count_spellings(rare)
+    slope, seen = np.zeros(context_mixing.SPELLINGS), 0
+    for part in np.array_split(np.array([bytes(r["word"]) for r in rare.select("word").collect()], object), 20):
+        _, slots, bits = context_mixing.spell(part.tolist())
+        logits = context_mixing.logit(ones[slots] - bits, total[slots] - 1)
+        weights = model.mixer.weights[context_mixing.Mixer.gate(total[slots[-1]] - 1)].T
+        slope += ((bits - 1 / (1 + np.exp(-(weights * logits).sum(0)))) * logits).sum(1)
+        seen += len(bits)
+    assert np.abs(slope / seen).max() < 5e-4
